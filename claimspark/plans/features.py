@@ -212,3 +212,19 @@ def run_new_training_claims(spark: SparkSession, tables_dir: str,
 
 def run_common_training_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common_training_claims(ClaimTables(spark, tables_dir))
+
+
+def run_clean_final_rulings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables(spark, tables_dir)
+    return cleaning.clean_final_rulings(t.final_rulings, t.grade_codes)
+
+
+def run_clean_part_rulings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables(spark, tables_dir)
+    return cleaning.clean_part_rulings(t.part_rulings, t.grade_codes)
+
+
+def run_reconcile_part_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ClaimTables(spark, tables_dir)
+    finals = cleaning.clean_final_rulings(t.final_rulings, t.grade_codes)
+    return cleaning.reconcile_part_labels(cleaning.clean_part_rulings(t.part_rulings, t.grade_codes), finals)
