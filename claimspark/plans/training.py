@@ -20,6 +20,7 @@ from claimspark import schemas
 from claimspark.functions.codes import collapse_classes, list_items
 from claimspark.operators import cleaning, labels, sampling
 from claimspark.plans import features
+from claimspark.settings import materialize
 from claimspark.sources.tables import ClaimTables
 
 KEY = schemas.KEY
@@ -53,13 +54,13 @@ class TrainingInputs:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.claim_features_training(self.tables, self.cutoff, cohort=self.common)
+        return materialize(features.claim_features_training(self.tables, self.cutoff, cohort=self.common))
 
     @cached_property
     def pivot(self) -> DataFrame:
         parts = features.restrict_to_cohort(self.reconciled, self.common)
         keys = self.features.select(KEY).distinct()
-        return labels.pivot_part_grades(keys, parts)
+        return materialize(labels.pivot_part_grades(keys, parts))
 
     @cached_property
     def gate_set(self) -> DataFrame:
@@ -76,7 +77,7 @@ class TrainingInputs:
 
     @cached_property
     def quotas(self) -> DataFrame:
-        return site_quotas(self.negatives, self.budgets)
+        return materialize(site_quotas(self.negatives, self.budgets))
 
     def part_set(self, part: str) -> DataFrame:
         return training_part_set(self.features, self.pivot, self.quotas, part, self.seed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and shuffle sizes at run time
 # and splits skewed join partitions; UTC keeps dates and timestamps stable across hosts.
@@ -61,3 +61,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/claimspark/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results that feed several outputs, so that they are neither computed
+    again per output nor lost with an executor. Without a shared folder the frame is returned as
+    it is and stays lazy.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        try:
+            spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+        except RuntimeError:
+            return df
+    return df.checkpoint(eager=True)
