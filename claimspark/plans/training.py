@@ -140,6 +140,28 @@ def training_part_set(features_rows: DataFrame, pivot: DataFrame, quotas: DataFr
     return rows.select(*schemas.part_feature_columns(part), label)
 
 
+def part_pool(features_rows: DataFrame, pivot: DataFrame, part: str) -> DataFrame:
+    """Ungraded base rows of a part, once per injury site their site list holds."""
+    label = schemas.part_label(part)
+    base = features_rows.join(pivot.select(KEY, label), KEY, "inner")
+    return base.where(F.col(label) == F.lit(schemas.NO_GRADE)).select("*", F.explode(site_strata()).alias("site"))
+
+
+def approx_negative_sample(features_rows: DataFrame, pivot: DataFrame, quotas: DataFrame, part: str,
+                           seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per-site Bernoulli draw of ungraded rows whose expected size equals the site's quota.
+
+    A row is kept when its seeded hash falls below ``min(1, quota / pool size)``: one pass over
+    the pool after a small per-site count, with no ranking or window.
+    """
+    pool = part_pool(features_rows, pivot, part)
+    sizes = pool.groupBy("site").agg(F.count(F.lit(1)).alias("__n"))
+    rates = (sizes.join(quotas.where(F.col("buwi_fg") == F.lit(part)).select("site", "quota"), "site", "inner")
+             .select("site", F.least(F.lit(1.0), F.col("quota") / F.col("__n")).alias("__p")))
+    u = sampling.uniform_hash(seed, ["site"] + [c for c in pool.columns if c != "site"])
+    return pool.join(rates, "site", "inner").where(u < F.col("__p")).select("site", KEY)
+
+
 def stratified_negative_draw(diagnoses: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exact seeded draw of claims per injury site, with the site's number as its quota."""
     pool = diagnoses.where(F.col("sanghae_buwi_cd").isNotNull()).select(
@@ -186,5 +208,11 @@ def run_training_leg_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inputs(spark, tables_dir).part_set("10")
 
 
+def run_approx_negative_sample(spark: SparkSession, tables_dir: str, part: str = "8",
+                               seed: int = DEFAULT_SEED) -> DataFrame:
+    inputs = _inputs(spark, tables_dir)
+    return approx_negative_sample(inputs.features, inputs.pivot, inputs.quotas, part, seed)
+
+
 def run_stratified_negative_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stratified_negative_draw(ClaimTables(spark, tables_dir).diagnoses)
