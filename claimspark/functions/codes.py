@@ -69,13 +69,18 @@ def has_any_item(c: str | Column, items: list[str], separator: str = LIST_SEPARA
     return F.coalesce(F.arrays_overlap(F.split(_col(c), separator, -1), wanted), F.lit(False))
 
 
-# Unicode white space at either end of a token (spaces, tabs, ideographic spaces).
-_EDGE_WHITESPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# The white space stripped from token ends: the characters Python's str.isspace() accepts
+# (ASCII controls \t \n \v \f \r, separators 1C-1F, space, NEL, no-break space, Ogham space,
+# the general-punctuation spaces 2000-200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and the ideographic space).
+WHITESPACE_CLASS = (r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_unicode_space(c: str | Column) -> Column:
-    """Strips every kind of Unicode white space from both ends; inner characters stay."""
-    return F.regexp_replace(_col(c), "(?U)" + _EDGE_WHITESPACE, "")
+    """Strips Unicode white space from both ends; inner characters stay."""
+    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
 
 
 def is_calendar_date_text(c: str | Column, min_year: int = 1900) -> Column:

@@ -76,15 +76,15 @@ quotas AS (
   FROM quota_rows
 )"""
 
-_TRAINING_CTES = "WITH " + TRAINING_FEATURES_CTE + "," + _pivot_cte() + "," + GATE_SET_CTE
+TRAINING_CTES = "WITH " + TRAINING_FEATURES_CTE + "," + _pivot_cte() + "," + GATE_SET_CTE
 
-PIVOT_PART_GRADES_SQL = _TRAINING_CTES + "\nSELECT * FROM part_pivot"
+PIVOT_PART_GRADES_SQL = TRAINING_CTES + "\nSELECT * FROM part_pivot"
 
-TRAINING_GATE_SET_SQL = _TRAINING_CTES + "\nSELECT * FROM gate_set"
+TRAINING_GATE_SET_SQL = TRAINING_CTES + "\nSELECT * FROM gate_set"
 
-NEGATIVES_PER_SITE_SQL = _TRAINING_CTES + "," + NEGATIVES_CTE + "\nSELECT * FROM negatives"
+NEGATIVES_PER_SITE_SQL = TRAINING_CTES + "," + NEGATIVES_CTE + "\nSELECT * FROM negatives"
 
-PART_SAMPLE_BUDGET_SQL = _TRAINING_CTES + "," + BUDGET_CTE + "\nSELECT * FROM budgets"
+PART_SAMPLE_BUDGET_SQL = TRAINING_CTES + "," + BUDGET_CTE + "\nSELECT * FROM budgets"
 
-SITE_QUOTAS_SQL = (_TRAINING_CTES + "," + NEGATIVES_CTE + "," + BUDGET_CTE + "," + QUOTAS_CTE
+SITE_QUOTAS_SQL = (TRAINING_CTES + "," + NEGATIVES_CTE + "," + BUDGET_CTE + "," + QUOTAS_CTE
                    + "\nSELECT * FROM quotas")
