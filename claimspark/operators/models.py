@@ -62,7 +62,7 @@ class ModelSpec:
     name: str
     features: tuple[str, ...]
     label: str
-    max_iter: int = 100
+    max_iter: int = 50
     reg_param: float = 0.01
 
 

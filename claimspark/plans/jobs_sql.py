@@ -24,3 +24,24 @@ firsts AS (
   GROUP BY wonbu_no
 )
 SELECT f.wonbu_no, f.load_day, r.run_rank FROM firsts f JOIN ranked r ON f.load_day = r.d"""
+
+LATE_OPINION_ARRIVALS_SQL = """
+SELECT wonbu_no, last_change_ilsi, loaded_at,
+       CAST(floor(epoch(loaded_at - (CAST(last_change_ilsi + 1 AS TIMESTAMP) + INTERVAL 6 HOUR)) / 3600) AS BIGINT)
+         AS hours_late
+FROM physician_opinions
+WHERE loaded_at >= CAST(last_change_ilsi + 1 AS TIMESTAMP) + INTERVAL 6 HOUR"""
+
+STREAM_ALARM_COHORT_COUNTS_SQL = """
+SELECT last_change_ilsi, count(*) AS rows, count(DISTINCT wonbu_no) AS claims FROM care_endings GROUP BY last_change_ilsi"""
+
+STREAM_NEW_TRAINING_CLAIMS_SQL = """
+SELECT wonbu_no, min(last_change_ilsi) AS first_day FROM final_rulings GROUP BY wonbu_no
+HAVING min(last_change_ilsi) > DATE '2024-12-31'"""
+
+# Every opinion's grading feature row with its change date: the grading features over all days.
+STREAM_GRADING_FEATURES_SQL = (CLAIM_FEATURES_GRADING_SQL
+                               .replace("(SELECT * FROM physician_opinions WHERE last_change_ilsi = DATE '2025-01-01')",
+                                        "physician_opinions")
+                               .replace("o.janghae_grade AS janghae_grade_old",
+                                        "o.janghae_grade AS janghae_grade_old, o.last_change_ilsi"))

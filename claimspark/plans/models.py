@@ -63,7 +63,7 @@ def fit_and_save(spec: ml.ModelSpec, rows: DataFrame, path: str, seed: int = DEF
     train, _ = split(rows, seed)
     fitted = ml.classifier(spec).fit(train)
     fitted.write().save(path)
-    return PipelineModel.load(path)
+    return fitted
 
 
 def held_out_predictions(model: PipelineModel, spec: ml.ModelSpec, rows: DataFrame,
@@ -73,6 +73,11 @@ def held_out_predictions(model: PipelineModel, spec: ml.ModelSpec, rows: DataFra
     return scored.select(KEY, "label", "predicted", "probability")
 
 
+# Models saved by earlier runs of this process, by (tables, cutoff, seed, model): a training set is
+# fitted once and every later job of the same process loads the saved model.
+_FITTED: dict[tuple, str] = {}
+
+
 class ModelRun:
     """One training run: the training sets of a cutoff and the models fitted on them.
 
@@ -99,7 +104,13 @@ class ModelRun:
 
     def model(self, name: str) -> PipelineModel:
         if name not in self._models:
-            self._models[name] = fit_and_save(self.spec(name), self.rows(name), f"{self.root}/{name}", self.seed)
+            key = (self.tables.source, str(self.inputs.cutoff), self.seed, name)
+            saved = _FITTED.get(key)
+            if saved is None:
+                saved = f"{self.root}/{name}"
+                fit_and_save(self.spec(name), self.rows(name), saved, self.seed)
+                _FITTED[key] = saved
+            self._models[name] = PipelineModel.load(saved)
         return self._models[name]
 
     def held_out(self, name: str) -> DataFrame:

@@ -36,6 +36,7 @@ class TrainingInputs:
         self.cutoff = cutoff
         self.seed = seed
         self._cohort = cohort
+        self._part_sets: dict[str, DataFrame] = {}
 
     @cached_property
     def finals(self) -> DataFrame:
@@ -65,7 +66,7 @@ class TrainingInputs:
     @cached_property
     def gate_set(self) -> DataFrame:
         rows = self.features.join(self.finals.select(KEY, schemas.GATE_LABEL), KEY, "inner")
-        return rows.select(*schemas.gate_feature_columns(), schemas.GATE_LABEL)
+        return materialize(rows.select(*schemas.gate_feature_columns(), schemas.GATE_LABEL))
 
     @cached_property
     def negatives(self) -> DataFrame:
@@ -80,7 +81,11 @@ class TrainingInputs:
         return materialize(site_quotas(self.negatives, self.budgets))
 
     def part_set(self, part: str) -> DataFrame:
-        return training_part_set(self.features, self.pivot, self.quotas, part, self.seed)
+        """The part's training rows, drawn once per run and kept in the shared folder."""
+        if part not in self._part_sets:
+            self._part_sets[part] = materialize(
+                training_part_set(self.features, self.pivot, self.quotas, part, self.seed))
+        return self._part_sets[part]
 
 
 def site_strata(list_col: str = "sanghae_buwi_cd"):
