@@ -62,7 +62,7 @@ class ModelSpec:
     name: str
     features: tuple[str, ...]
     label: str
-    max_iter: int = 50
+    max_iter: int = 100
     reg_param: float = 0.01
 
 
@@ -114,7 +114,7 @@ def classifier(spec: ModelSpec) -> Pipeline:
     the mapping of predicted indexes back to labels."""
     stages, vectors = encoding_stages(list(spec.features))
     label_index = StringIndexer(inputCol=spec.label, outputCol="__label", stringOrderType="alphabetAsc")
-    model = LogisticRegression(featuresCol="features", labelCol="__label", family="multinomial",
+    model = LogisticRegression(featuresCol="features", labelCol="__label", family="auto",
                                maxIter=spec.max_iter, regParam=spec.reg_param, elasticNetParam=0.0,
                                standardization=True)
     return Pipeline(stages=stages + [
