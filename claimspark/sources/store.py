@@ -77,7 +77,8 @@ class BucketedTable:
         staged under the shared folder first and then overwrite just those partitions.
         """
         self.create_if_missing()
-        buckets = affected_keys.select(self.bucket_of(F.col(KEY)).alias(BUCKET)).distinct()
+        # At most ``self.buckets`` rows, so broadcasting it is safe; the semi join then prunes partitions.
+        buckets = F.broadcast(affected_keys.select(self.bucket_of(F.col(KEY)).alias(BUCKET)).distinct())
         full = self.spark.read.schema(StructType(list(self.schema.fields) + [_int_field(BUCKET)])).parquet(self.path)
         old = full.join(buckets, BUCKET, "left_semi").select(*self.schema.names)
         new = self._conform(rewrite(old)).withColumn(BUCKET, self.bucket_of(F.col(KEY)))
@@ -109,8 +110,8 @@ class BucketedTable:
 
         Claims absent from the table are ignored; no row is added and other columns stay.
         """
-        present = self.read().select(KEY).distinct()
-        matched = updates.join(present, KEY, "left_semi")
+        # Only the updates' buckets are read; an update whose claim is absent matches no row there.
+        matched = updates
 
         def apply(old: DataFrame) -> DataFrame:
             renamed = matched.select(KEY, *[F.col(c).alias(f"__new_{c}") for c in columns],

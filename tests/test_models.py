@@ -28,7 +28,7 @@ def test_hold_out_is_by_claim(run):
     assert 0.1 < share < 0.3
 
 
-@pytest.mark.parametrize("name", ["gate", "spine"])
+@pytest.mark.parametrize("name", ["gate", "spine", "leg"])
 def test_held_out_accuracy_beats_the_majority_label(run, name):
     quality = {r["model"]: r for r in models.evaluate_part_models(run, (name,)).collect()}[name]
     assert quality["rows"] > 0

@@ -103,3 +103,17 @@ def test_stratified_draw_on_a_hot_stratum(spark):
     counts = collections.Counter(r["stratum"] for r in out)
     assert counts == {"hot": 3, "cold": 5}
     assert len({r["key"] for r in out}) == 8
+
+
+def test_approx_sample_stays_in_pools_and_near_quota(spark, sf_mid):
+    """Kept rows come from their site's pool; sites with quota >= 100 land within 4 sigma."""
+    import math
+
+    inputs = tr.TrainingInputs(tr.ClaimTables(spark, sf_mid))
+    pool = tr.part_pool(inputs.features, inputs.pivot, "8").select("site", schemas.KEY)
+    kept = tr.approx_negative_sample(inputs.features, inputs.pivot, inputs.quotas, "8")
+    assert kept.join(pool, ["site", schemas.KEY], "left_anti").count() == 0
+    counts = collections.Counter(r["site"] for r in kept.collect())
+    for r in inputs.quotas.where(F.col("buwi_fg") == "8").collect():
+        if r["quota"] >= 100:
+            assert abs(counts[r["site"]] - r["quota"]) <= 4 * math.sqrt(r["quota"])
