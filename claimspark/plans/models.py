@@ -34,7 +34,7 @@ GATE_REG_PARAM = 1.0
 PART_REG_PARAM = 0.05
 
 
-def gate_spec(alarm: bool = False) -> ml.ModelSpec:
+def gate_spec() -> ml.ModelSpec:
     columns = [c for c in schemas.gate_feature_columns() if c != KEY]
     return ml.ModelSpec("gate", tuple(columns), schemas.GATE_LABEL, reg_param=GATE_REG_PARAM)
 
