@@ -279,6 +279,18 @@ def batch_row_counts(tables: ClaimTables, as_of: str | _dt.date = features.AS_OF
                    .select(F.lit(name).alias("output"), "rows", "claims") for name, df in outputs])
 
 
+def ruled_grades_by_day(tables: ClaimTables) -> DataFrame:
+    """Per ruling change day and cleaned two-character final grade: rulings and distinct claims.
+
+    Shows how the mix of final grades moves from day to day, the label mix the nightly training
+    load takes in.
+    """
+    per_claim = _counted(_finals(tables).select(F.col("last_change_ilsi").alias("day"), "janghae_grade", KEY),
+                         ["day", "janghae_grade", KEY])
+    return per_claim.groupBy("day", "janghae_grade").agg(
+        F.sum("__n").cast("bigint").alias("rulings"), F.count(F.lit(1)).cast("bigint").alias("claims"))
+
+
 def part_ruling_rejects(tables: ClaimTables, quarantine: str | None = None) -> DataFrame:
     """Rejected part rulings with reasons, written to a quarantine table and read back.
 
@@ -325,3 +337,4 @@ run_latest_opinion_per_claim = _report(latest_opinion_per_claim)
 run_cohort_sizes_by_day = _report(cohort_sizes_by_day)
 run_batch_row_counts = _report(batch_row_counts)
 run_part_ruling_rejects = _report(part_ruling_rejects)
+run_ruled_grades_by_day = _report(ruled_grades_by_day)

@@ -217,3 +217,7 @@ SELECT wonbu_no, janghae_grade, grade_sanjeng_fg, buwi_fg, jwau_fg,
 FROM flagged
 WHERE grade_sanjeng_fg IS NOT DISTINCT FROM '4' OR NOT listed OR (g2 <> '00' AND buwi_fg IS NULL)
    OR coalesce(buwi_fg IN ('3', '4', '5', '6', '7', '8') AND jwau_fg IS NOT NULL, false)"""
+
+RULED_GRADES_BY_DAY_SQL = "WITH " + FINALS_CTE + """
+SELECT last_change_ilsi AS day, janghae_grade, count(*) AS rulings, count(DISTINCT wonbu_no) AS claims
+FROM finals GROUP BY last_change_ilsi, janghae_grade"""

@@ -35,6 +35,7 @@ CASES = {
     "latest_opinion_per_claim": (reports.run_latest_opinion_per_claim, sql.LATEST_OPINION_PER_CLAIM_SQL),
     "cohort_sizes_by_day": (reports.run_cohort_sizes_by_day, sql.COHORT_SIZES_BY_DAY_SQL),
     "part_ruling_rejects": (reports.run_part_ruling_rejects, sql.PART_RULING_REJECTS_SQL),
+    "ruled_grades_by_day": (reports.run_ruled_grades_by_day, sql.RULED_GRADES_BY_DAY_SQL),
 }
 
 
