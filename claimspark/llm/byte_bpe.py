@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -28,6 +29,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.llm.library_tokens import read_file
+
 # How rank files of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -191,17 +194,33 @@ class Transducer:
         yield utf8.decode(b"", True)
 
 
-def read_ranks(spark: SparkSession, path: str) -> bytes:
-    """The rank file's bytes, read by Spark, so any store it can reach will do."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])
-
-
 @lru_cache(maxsize=2)
 def _transducer(rank_file: bytes) -> Transducer:
     pairs = (line.split() for line in rank_file.splitlines() if line)
     return Transducer({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """Per row of ``docs``: ``doc_id`` and ``ids``, the encoding of its whole text.
+
+    The ids are decoded again, and a text that does not come back whole stops the job. A null text
+    counts as empty and has no ids. Repeated rows give repeated results; other columns are ignored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+
+    @F.pandas_udf("array<int>")
+    def encode(texts: pd.Series) -> pd.Series:
+        bpe, rows = _transducer(shared.value), []
+        for text in texts:
+            ids = bpe.encode(text)
+            if bpe.decode_bytes(ids) != text.encode("utf-8", "replace"):
+                raise ValueError("the vocabulary cannot express a text")
+            rows.append(ids)
+        return pd.Series(rows, dtype=object)
+
+    return docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+
+
 def digest_encodings(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``exact``.
 
@@ -232,9 +251,11 @@ def digest_encodings(docs: DataFrame, rank_file: bytes) -> DataFrame:
     return texts.mapInPandas(digest, schema).withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
-def run_byte_bpe(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document with the many-language byte-level vocabulary."""
-    import os
+def read_default_ranks(spark: SparkSession) -> bytes:
+    """The many-language vocabulary from the folder that TOKENIZER_DIR names."""
+    return read_file(spark, f"file://{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
+
 
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return digest_encodings(spark.read.parquet(f"{tables_dir}/documents.parquet"), read_ranks(spark, f"file://{folder}/{RANK_FILE}"))
+def run_byte_bpe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document with the many-language byte-level vocabulary."""
+    return digest_encodings(spark.read.parquet(f"{tables_dir}/documents.parquet"), read_default_ranks(spark))
