@@ -60,7 +60,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     windows = docs.select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.inline(_windows(F.col("text")))
     )
-    place = F.struct("id", "digest", "first")
+    place = F.struct("id", "digest", "first", "last")
+    # A run that overlaps its own first occurrence is a part of that, not a later one.
+    within_origin = F.struct("id", "digest").eqNullSafe(F.struct("origin.id", "origin.digest")) & (F.col("first") <= F.col("origin.last"))
     repeated = (
         windows.groupBy("hash")
         .agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
@@ -69,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     spans = (
         windows.join(repeated, "hash")
-        .where(~place.eqNullSafe(F.col("origin")))
+        .where(~within_origin)
         .groupBy("id", "digest")
         .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
         .select(F.col("id").alias("cut_id"), F.col("digest").alias("cut_digest"), "spans")

@@ -88,6 +88,8 @@ class Coder:
             out[start : start + n] = own
             now = self.frequency[own] * (x[:n] >> bits) + slot - self.below[own]
             low = np.flatnonzero(now < LOWEST)
+            if word + len(low) > len(words):
+                break  # only damaged code runs out of words; the checksum below tells
             now[low] = now[low] << np.uint64(32) | words[word : word + len(low)]
             word += len(low)
             x[:n] = now
