@@ -24,4 +24,5 @@ def words_of(text: Column) -> Column:
 
 def count_of(text: Column, characters: str) -> Column:
     """How many characters of ``text`` are among ``characters``."""
-    return (F.char_length(text) - F.char_length(F.translate(text, characters, ""))).cast("long")
+    others = "[^" + "".join(f"\\x{ord(c):02X}" for c in characters) + "]+"
+    return F.char_length(F.regexp_replace(text, others, "")).cast("long")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from claimspark.llm.expressions import WORD_SPACE, count_of, let, words_of
-from claimspark.settings import materialize
+from claimspark.settings import materialize, new_workspace
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -47,7 +47,7 @@ def repeated_window_words(words: Column) -> Column:
 
     def placed(windows: Column) -> Column:
         """Count for windows of which some repeat: sort them with their places, keep equal neighbours."""
-        by_hash = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        by_hash = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         return let(
             by_hash,
             lambda s: let(
@@ -191,11 +191,16 @@ def judged(counted: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the base limits and every certified rule, with their own columns.
 
-    The cut-offs come from the same documents' counts; texts are never shuffled.
+    Documents are counted once and written with their counts to the cluster's shared folder; the
+    cut-offs read only the counts from there, and texts are never shuffled.
     """
-    columns = docs.columns
-    cutoffs = materialize(certified_cutoffs(with_counts(docs).select("doc_id", "lang", "quality_counts"), labels))
-    return judged(with_counts(docs), cutoffs).where("kept").select(*columns)
+    spark = docs.sparkSession
+    staged = f"{new_workspace(spark, 'quality')}/counted"
+    whole = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("row"))
+    with_counts(whole).drop("text").write.parquet(staged)
+    counted = spark.read.parquet(staged)
+    cutoffs = materialize(certified_cutoffs(counted.select("doc_id", "lang", "quality_counts"), labels))
+    return judged(counted, cutoffs).where("kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
