@@ -1,15 +1,15 @@
 """Model inputs and classifiers on Spark MLlib, from one shared role spec of the feature columns.
 
-Every feature column has a role: a number, a category, a code list (comma-separated codes) or
-free text. A model's pipeline is built from the roles of the columns it may use:
+Every feature column has a role: a number, a category, a code list (comma-separated codes), free
+text or a grade. A model's pipeline is built from the roles of the columns it may use:
 
-* numbers: NULL and NaN become 0 and a missing-value flag is added;
-* categories: indexed by frequency (unseen values get their own index) and one-hot encoded;
-* code lists: split into codes and counted into a binary bag of codes over a learned vocabulary;
-* free text: split on white space and hashed into a fixed number of buckets.
+* numbers: taken as logarithms, with NULL and NaN as 0 and a missing-value flag;
+* grades: one indicator per grade, so that a physician's opinion weighs as much as all codes together;
+* categories and code lists: hashed together with their column's name, scaled to unit length;
+* free text: its words hashed in the same way.
 
-All stages are native MLlib transformers, so fitting and scoring are distributed Spark jobs and
-the fitted pipeline saves and reloads as a whole, label order included.
+Nothing is fitted but the label order and the classifier. No code is dropped however rare it is, and
+the width of the vectors does not depend on how many codes or texts there are.
 """
 
 from __future__ import annotations
@@ -18,41 +18,32 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    CountVectorizer,
-    HashingTF,
-    IndexToString,
-    OneHotEncoder,
-    RegexTokenizer,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUMBER, CATEGORY, CODE_LIST, TEXT = "number", "category", "code_list", "text"
+NUMBER, CATEGORY, CODE_LIST, TEXT, GRADE = "number", "category", "code_list", "text", "grade"
 
 # Role of every feature column of the claim feature rows.
 FEATURE_ROLES = {
     "age": NUMBER, "yoyang_ilsu": NUMBER, "sangbyeong_nunique": NUMBER, "ipwon_biyul": NUMBER,
     "suga_cd_count": NUMBER, "exam_cd_count": NUMBER,
     "sex": CATEGORY, "jaehaebalsaeng_hyeongtae_fg_cd": CATEGORY, "code_nm": CATEGORY, "geunroja_fg": CATEGORY,
-    "jongsaja_jiwi_cd": CATEGORY, "gy_hyeongtae_cd": CATEGORY, "jikjong_cd": CATEGORY, "jaehae_wonin": CATEGORY,
-    "gyotongsago_yn": CATEGORY, "janghae_grade": CATEGORY, "janghae_grade_old": CATEGORY,
-    "sanghae_buwi_cd": CODE_LIST, "sangbyeong_cd": CODE_LIST, "sangse_sangbyeong_nm": CODE_LIST,
+    "jongsaja_jiwi_cd": CATEGORY, "gy_hyeongtae_cd": CATEGORY, "jikjong_cd": CATEGORY,
+    "gyotongsago_yn": CATEGORY, "janghae_grade": GRADE, "janghae_grade_old": CATEGORY,
+    "sanghae_buwi_cd": CODE_LIST, "sangbyeong_cd": CODE_LIST, "sangse_sangbyeong_nm": TEXT,
     "sangbyeong_cd_major": CODE_LIST, "sangbyeong_cd_middle": CODE_LIST, "sangbyeong_cd_small": CODE_LIST,
-    "main_sanghae_buwi_cd": CODE_LIST, "main_sangbyeong_cd": CODE_LIST, "main_sangse_sangbyeong_nm": CODE_LIST,
+    "main_sanghae_buwi_cd": CODE_LIST, "main_sangbyeong_cd": CODE_LIST, "main_sangse_sangbyeong_nm": TEXT,
     "main_sangbyeong_cd_major": CODE_LIST, "main_sangbyeong_cd_middle": CODE_LIST,
     "main_sangbyeong_cd_small": CODE_LIST, "suga_cd": CODE_LIST, "exam_cd": CODE_LIST, "bojogi_cd": CODE_LIST,
-    "juchiui_sogyeon": TEXT,
+    "jaehae_wonin": TEXT, "juchiui_sogyeon": TEXT,
 }
 
+GRADES = [f"{g:02d}" for g in range(15)]
+# Widths of the hashed vectors. Codes that share a place are told apart by the others of their row.
+CODE_BUCKETS = 1 << 13
 TEXT_BUCKETS = 1 << 12
-CODE_VOCABULARY_SIZE = 1 << 14
-CODE_MIN_DOCS = 2.0
 
 
 @dataclass(frozen=True)
@@ -66,66 +57,51 @@ class ModelSpec:
     reg_param: float = 0.01
 
 
-def encoding_stages(columns: list[str]) -> tuple[list, list[str]]:
-    """The MLlib stages that turn ``columns`` into vectors, and the names of those vectors."""
-    numbers = [c for c in columns if FEATURE_ROLES[c] == NUMBER]
-    categories = [c for c in columns if FEATURE_ROLES[c] == CATEGORY]
-    lists = [c for c in columns if FEATURE_ROLES[c] == CODE_LIST]
-    texts = [c for c in columns if FEATURE_ROLES[c] == TEXT]
-
-    cleaned = [f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), 0D), 0D) AS `__num_{c}`" for c in numbers]
-    flags = [f"CAST(`{c}` IS NULL OR isnan(CAST(`{c}` AS DOUBLE)) AS DOUBLE) AS `__nul_{c}`" for c in numbers]
-    # Category values must be non-empty names; NULL and the empty text get their own values.
-    labels = [f"CASE WHEN `{c}` IS NULL THEN '<null>' WHEN CAST(`{c}` AS STRING) = '' THEN '<empty>' "
-              f"ELSE CAST(`{c}` AS STRING) END AS `__str_{c}`" for c in categories]
-    strings = labels + [f"coalesce(CAST(`{c}` AS STRING), '') AS `__str_{c}`" for c in lists + texts]
-    stages: list = [SQLTransformer(statement="SELECT *, " + ", ".join(cleaned + flags + strings) + " FROM __THIS__")]
-    vectors = [f"__num_{c}" for c in numbers] + [f"__nul_{c}" for c in numbers]
-
-    if categories:
-        stages.append(StringIndexer(inputCols=[f"__str_{c}" for c in categories],
-                                    outputCols=[f"__idx_{c}" for c in categories],
-                                    handleInvalid="keep", stringOrderType="frequencyDesc"))
-        stages.append(OneHotEncoder(inputCols=[f"__idx_{c}" for c in categories],
-                                    outputCols=[f"__oh_{c}" for c in categories], handleInvalid="keep"))
-        vectors += [f"__oh_{c}" for c in categories]
-    for c in lists:
-        stages.append(RegexTokenizer(inputCol=f"__str_{c}", outputCol=f"__tok_{c}", pattern=r"\s*,\s*",
-                                     toLowercase=False, minTokenLength=1))
-        stages.append(CountVectorizer(inputCol=f"__tok_{c}", outputCol=f"__bag_{c}", binary=True,
-                                      vocabSize=CODE_VOCABULARY_SIZE, minDF=CODE_MIN_DOCS))
-        vectors.append(f"__bag_{c}")
-    for c in texts:
-        stages.append(RegexTokenizer(inputCol=f"__str_{c}", outputCol=f"__tok_{c}", pattern=r"\s+",
-                                     toLowercase=True, minTokenLength=1))
-        stages.append(HashingTF(inputCol=f"__tok_{c}", outputCol=f"__bag_{c}", numFeatures=TEXT_BUCKETS, binary=True))
-        vectors.append(f"__bag_{c}")
-    return stages, vectors
+def encoding_stages(columns: list[str]) -> list:
+    """The MLlib stages that turn ``columns`` into the vector ``features``."""
+    of = lambda role: [c for c in columns if FEATURE_ROLES[c] == role]
+    parts = {}
+    for c in of(NUMBER):
+        parts[f"__num_{c}"] = f"ln(1 + greatest(coalesce(nanvl(CAST(`{c}` AS DOUBLE), 0D), 0D), 0D)) / 5"
+        parts[f"__nul_{c}"] = f"CAST(`{c}` IS NULL OR isnan(CAST(`{c}` AS DOUBLE)) AS DOUBLE)"
+    for c in of(GRADE):
+        parts |= {f"__{c}_{g}": f"CAST(`{c}` <=> '{g}' AS DOUBLE)" for g in GRADES}
+
+    def tokens(names: list[str], separator: str) -> str:
+        items = [f"transform(filter(split(lower(CAST(`{c}` AS STRING)), '{separator}'), x -> x <> ''), x -> concat('{c}=', x))" for c in names]
+        return f"concat({', '.join(f'coalesce({i}, array())' for i in items)})" if items else "CAST(array() AS ARRAY<STRING>)"
+
+    single = [f"concat('{c}=', coalesce(CAST(`{c}` AS STRING), '<null>'))" for c in of(CATEGORY)]
+    codes = f"concat(array({', '.join(single)}), {tokens(of(CODE_LIST), ' *, *')})" if single else tokens(of(CODE_LIST), " *, *")
+    scalars = ", ".join(f"{sql} AS `{name}`" for name, sql in parts.items())
+    words = tokens(of(TEXT), "[ ,]+")
+    stages: list = [SQLTransformer(statement=f"SELECT *, {scalars}, {codes} AS `__codes`, {words} AS `__words` FROM __THIS__")]
+    for name, width in (("codes", CODE_BUCKETS), ("words", TEXT_BUCKETS)):
+        stages.append(HashingTF(inputCol=f"__{name}", outputCol=f"__{name}_found", numFeatures=width, binary=True))
+        stages.append(Normalizer(inputCol=f"__{name}_found", outputCol=f"__{name}_unit"))
+    return [*stages, VectorAssembler(inputCols=[*parts, "__codes_unit", "__words_unit"], outputCol="features")]
 
 
 def encoder(columns: list[str]) -> Pipeline:
     """A pipeline that only encodes: its output column ``features`` is the model input vector."""
-    stages, vectors = encoding_stages(columns)
-    return Pipeline(stages=stages + [VectorAssembler(inputCols=vectors, outputCol="features")])
+    return Pipeline(stages=encoding_stages(columns))
 
 
 def classifier(spec: ModelSpec) -> Pipeline:
-    """Encoding, label indexing (labels in ascending order), multinomial logistic regression and
-    the mapping of predicted indexes back to labels."""
-    stages, vectors = encoding_stages(list(spec.features))
+    """Encoding, label indexing (labels in ascending order) and multinomial logistic regression.
+
+    The encoding sets how much each column weighs, so the classifier must not standardise it away.
+    """
     label_index = StringIndexer(inputCol=spec.label, outputCol="__label", stringOrderType="alphabetAsc")
     model = LogisticRegression(featuresCol="features", labelCol="__label", family="auto",
-                               maxIter=spec.max_iter, regParam=spec.reg_param, elasticNetParam=0.0,
-                               standardization=True)
-    return Pipeline(stages=stages + [
-        VectorAssembler(inputCols=vectors, outputCol="features"), label_index, model])
+                               maxIter=spec.max_iter, regParam=spec.reg_param, standardization=False)
+    return Pipeline(stages=[*encoding_stages(list(spec.features)), label_index, model])
 
 
 def labels_of(model: PipelineModel) -> list[str]:
     """The training labels of a fitted classifier, in the order of its probability vector."""
     for stage in model.stages:
-        if isinstance(stage, StringIndexerModel) and stage.hasParam("outputCol") and stage.isSet("outputCol") \
-                and stage.getOutputCol() == "__label":
+        if isinstance(stage, StringIndexerModel):
             return list(stage.labelsArray[0])
     raise ValueError("the pipeline has no label indexer")
 

@@ -22,16 +22,16 @@ from claimspark.operators import models as ml
 from claimspark.operators.sampling import uniform_hash
 from claimspark.plans import features, training
 from claimspark.settings import new_workspace
+from claimspark.sources.store import path_exists
 from claimspark.sources.tables import ClaimTables
 
 KEY = schemas.KEY
 HOLDOUT_SHARE = 0.2
 DEFAULT_SEED = 42
 MODEL_NAMES = {"gate": None, "spine": "8", "arm": "9", "leg": "10"}
-# L2 strength of the logistic regressions: the two-class gate model needs more shrinkage than
-# the many-class part models, whose training sets are smaller per class.
-GATE_REG_PARAM = 1.0
-PART_REG_PARAM = 0.05
+# L2 strength of the logistic regressions, chosen on a validation part of the training side.
+GATE_REG_PARAM = 0.01
+PART_REG_PARAM = 0.002
 
 
 def gate_spec() -> ml.ModelSpec:
@@ -73,16 +73,11 @@ def held_out_predictions(model: PipelineModel, spec: ml.ModelSpec, rows: DataFra
     return scored.select(KEY, "label", "predicted", "probability")
 
 
-# Models saved by earlier runs of this process, by (tables, cutoff, seed, model): a training set is
-# fitted once and every later job of the same process loads the saved model.
-_FITTED: dict[tuple, str] = {}
-
-
 class ModelRun:
-    """One training run: the training sets of a cutoff and the models fitted on them.
+    """The models of one cutoff, saved below ``root``.
 
-    Models are saved below ``root`` (a fresh folder below the shared folder by default) and
-    fitted at most once per run.
+    A model that the folder holds is loaded and nothing is fitted; a missing one is fitted on its
+    training set and saved. The default folder is a fresh one below the shared folder.
     """
 
     def __init__(self, tables: ClaimTables, cutoff: str | _dt.date = features.TRAINING_CUTOFF,
@@ -104,12 +99,9 @@ class ModelRun:
 
     def model(self, name: str) -> PipelineModel:
         if name not in self._models:
-            key = (self.tables.source, str(self.inputs.cutoff), self.seed, name)
-            saved = _FITTED.get(key)
-            if saved is None:
-                saved = f"{self.root}/{name}"
+            saved = f"{self.root}/{name}"
+            if not path_exists(self.tables.spark, f"{saved}/metadata/_SUCCESS"):
                 fit_and_save(self.spec(name), self.rows(name), saved, self.seed)
-                _FITTED[key] = saved
             self._models[name] = PipelineModel.load(saved)
         return self._models[name]
 

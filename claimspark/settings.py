@@ -67,13 +67,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used for intermediate results that feed several outputs, so that they are neither computed
-    again per output nor lost with an executor. Without a shared folder the frame is returned as
-    it is and stays lazy.
+    again per output nor lost with an executor. It is an error if no shared folder is set.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        try:
-            spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-        except RuntimeError:
-            return df
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return df.checkpoint(eager=True)

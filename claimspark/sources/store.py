@@ -1,141 +1,135 @@
-"""Stored tables that jobs append to and update by key: Parquet folders bucketed by claim.
-
-A table is a folder of Parquet files partitioned by ``bucket``, a hash of the claim number into
-a fixed number of buckets. Appends add files. Replacing rows (a rerun of one day, or an update
-of the prediction columns of some claims) rewrites only the buckets that hold affected claims:
-their new contents are staged in a fresh folder and then swapped in by a dynamic partition
-overwrite, so untouched buckets are never read or written, and a failed run leaves the table
-as it was.
+"""Stored tables that jobs add runs to: Parquet folders partitioned by run day.
+
+A run writes only the partition of its own day, so a nightly run leaves the files of all other days
+as they are, and a rerun replaces its day. Predictions of earlier rows are not rewritten either:
+``read`` gives each row the predictions of the latest later run that holds its claim. Corrections by
+claim are kept in a small table beside the rows and are merged in the same way. One job at a time
+may write to a table.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from claimspark import schemas
-from claimspark.settings import new_workspace
 
 KEY = schemas.KEY
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+RUN_DAY = "run_day"
+NO_DISABILITY = [schemas.NO_GRADE, "N"]
+_CORRECTIONS = f"{KEY} string, through date, written_at timestamp, predictions map<string,string>"
 
 
-class BucketedTable:
-    """One stored table at ``path`` with a declared schema."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.buckets = buckets
 
-    # -- files --------------------------------------------------------------------------------
-    def _hadoop(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+class RunTable:
+    """One stored table at ``path`` with a declared schema.
 
-    def exists(self) -> bool:
-        fs, p = self._hadoop(f"{self.path}/_SUCCESS")
-        return bool(fs.exists(p))
+    ``predictions`` names the text columns that later runs and corrections set on earlier rows; the
+    first of them tells whether a row finds a disability.
+    """
 
-    def bucket_of(self, key: Column) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, predictions: tuple[str, ...] = ()):
+        self.spark = spark
+        self.rows_path = f"{path.rstrip('/')}/rows"
+        self.corrections_path = f"{path.rstrip('/')}/corrections"
+        self.schema = schema
+        self.predictions = predictions
 
-    # -- operations ---------------------------------------------------------------------------
     def create_if_missing(self) -> bool:
         """Create the table empty when it does not exist; an existing table is left as it is."""
-        if self.exists():
+        if path_exists(self.spark, f"{self.rows_path}/_SUCCESS"):
             return False
-        empty = self.spark.createDataFrame([], self.schema).withColumn(BUCKET, F.lit(0))
-        empty.write.mode("errorifexists").partitionBy(BUCKET).parquet(self.path)
+        self._write(self.spark.createDataFrame([], self.schema), F.lit(None).cast("date"), "append")
         return True
 
-    def read(self) -> DataFrame:
-        full = StructType(list(self.schema.fields) + [_int_field(BUCKET)])
-        return self.spark.read.schema(full).parquet(self.path).select(*self.schema.names)
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema.fields, StructField(RUN_DAY, DateType())])).parquet(self.rows_path)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Columns matched by name to the declared schema; missing columns are NULL."""
-        present = set(rows.columns)
-        return rows.select(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in self.schema.fields])
+    def read_runs(self, first: _dt.date, last: _dt.date) -> DataFrame:
+        """Rows of the runs from ``first`` to ``last`` with the predictions those runs made."""
+        return self._stored().where(F.col(RUN_DAY).between(F.lit(first), F.lit(last))).select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def read(self) -> DataFrame:
+        """All rows, each with the latest predictions for its claim."""
+        stored = self._stored()
+        if not self.predictions:
+            return stored.select(*self.schema.names)
+        # A run that gives a claim several results passes on one of them: a disability before none.
+        found = F.struct((~F.col(self.predictions[0]).isin(NO_DISABILITY)).alias("found"), *self.predictions)
+        later = (
+            stored.where(F.col(self.predictions[0]).isNotNull())
+            .groupBy(KEY, RUN_DAY).agg(F.max(found).alias("p"))
+            .select(KEY, F.date_sub(RUN_DAY, 1).alias("through"), F.lit(True).alias("by_run"),
+                    F.lit(None).cast("timestamp").alias("written_at"),
+                    F.create_map(*[x for c in self.predictions for x in (F.lit(c), F.col(f"p.{c}"))]).alias("predictions"))
+        )
+        if path_exists(self.spark, self.corrections_path):
+            corrections = self.spark.read.schema(_CORRECTIONS).parquet(self.corrections_path)
+            later = later.unionByName(corrections.withColumn("by_run", F.lit(False)))
+        order = F.struct("through", "by_run", "written_at")
+        # One entry per claim and run, at most as many as there are run days and corrections.
+        changes = later.groupBy(KEY).agg(F.collect_list(F.struct(order.alias("order"), "predictions")).alias("changes"))
+
+        def latest(name: str) -> Column:
+            fitting = F.filter("changes", lambda c: (c["order"]["through"] >= F.col(RUN_DAY)) & F.map_contains_key(c["predictions"], name))
+            newest = F.array_max(F.transform(fitting, lambda c: F.struct(c["order"].alias("order"), c["predictions"][name].alias("value"))))
+            return F.when(F.size(fitting) > 0, newest["value"]).otherwise(F.col(name)).alias(name)
+
+        return stored.join(changes, KEY, "left").select(*[latest(c) if c in self.predictions else F.col(c) for c in self.schema.names])
+
+    def _write(self, rows: DataFrame, run_day: Column, mode: str) -> None:
+        """Write columns matched by name to the declared schema; missing columns are NULL."""
+        conformed = rows.select(*[
+            (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema.fields
+        ], run_day.alias(RUN_DAY))
+        conformed.hint("rebalance", F.col(RUN_DAY)).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(RUN_DAY).parquet(self.rows_path)
+
+    def append(self, rows: DataFrame, run_day: str = "first_input_ilsi") -> None:
+        """Add rows to the runs of the days in column ``run_day``."""
         self.create_if_missing()
-        conformed = self._conform(rows)
-        (conformed.withColumn(BUCKET, self.bucket_of(F.col(KEY))).repartition(BUCKET)
-         .write.mode("append").partitionBy(BUCKET).parquet(self.path))
+        self._write(rows, F.col(run_day), "append")
 
-    def rewrite_buckets(self, affected_keys: DataFrame, rewrite) -> None:
-        """Replace the buckets holding ``affected_keys`` by ``rewrite(old rows of those buckets)``.
+    def replace_runs(self, rows: DataFrame, run_day: Column, first: _dt.date, last: _dt.date) -> None:
+        """Store ``rows`` as the runs from ``first`` to ``last``; what these days held before goes.
 
-        ``rewrite`` gets and returns frames in the table schema. The new bucket contents are
-        staged under the shared folder first and then overwrite just those partitions.
+        ``rows`` must not be read from this table.
         """
         self.create_if_missing()
-        # At most ``self.buckets`` rows, so broadcasting it is safe; the semi join then prunes partitions.
-        buckets = F.broadcast(affected_keys.select(self.bucket_of(F.col(KEY)).alias(BUCKET)).distinct())
-        full = self.spark.read.schema(StructType(list(self.schema.fields) + [_int_field(BUCKET)])).parquet(self.path)
-        old = full.join(buckets, BUCKET, "left_semi").select(*self.schema.names)
-        new = self._conform(rewrite(old)).withColumn(BUCKET, self.bucket_of(F.col(KEY)))
-        staging = f"{new_workspace(self.spark, 'staging')}/rows"
-        new.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(StructType(list(self.schema.fields) + [_int_field(BUCKET)])).parquet(staging)
-        # Buckets left with no rows are not in the staged output; they are overwritten with nothing.
-        emptied = [r[BUCKET] for r in buckets.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti").collect()]
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-            for bucket in emptied:
-                self._clear_bucket(bucket)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    def _clear_bucket(self, bucket: int) -> None:
-        """Overwrite one bucket with no rows (a bucket whose every row was replaced away)."""
-        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.path}/{BUCKET}={bucket}")
-
-    def replace_where(self, rows: DataFrame, keys_of_old: DataFrame, drop_old: Column) -> None:
-        """Drop old rows matching ``drop_old`` in the buckets of ``keys_of_old`` and ``rows``, then add ``rows``."""
-        affected = keys_of_old.select(KEY).unionByName(rows.select(KEY))
-        self.rewrite_buckets(affected, lambda old: old.where(~drop_old).unionByName(self._conform(rows)))
+        days = self._stored().where(F.col(RUN_DAY).between(F.lit(first), F.lit(last))).select(RUN_DAY).distinct()
+        emptied = days.join(rows.select(run_day.alias(RUN_DAY)).distinct(), RUN_DAY, "left_anti").collect()
+        self._write(rows, run_day, "overwrite")
+        for (day,) in emptied:
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.rows_path}/{RUN_DAY}={day}")
 
     def update_by_key(self, updates: DataFrame, columns: list[str]) -> None:
-        """Set ``columns`` from ``updates`` (one row per claim) on every stored row of that claim.
+        """Set prediction ``columns`` from ``updates`` (one row per claim) on all rows stored so far.
 
-        Claims absent from the table are ignored; no row is added and other columns stay.
+        Only the updates are written. Claims that the table lacks are ignored; other columns stay.
+        A correction also holds for a rerun of the days that were stored when it was made.
         """
-        # Only the updates' buckets are read; an update whose claim is absent matches no row there.
-        matched = updates
-
-        def apply(old: DataFrame) -> DataFrame:
-            renamed = matched.select(KEY, *[F.col(c).alias(f"__new_{c}") for c in columns],
-                                     F.lit(True).alias("__hit"))
-            joined = old.join(renamed, KEY, "left")
-            return joined.select(*[
-                F.when(F.col("__hit"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) if c in columns
-                else F.col(c) for c in self.schema.names])
-
-        self.rewrite_buckets(matched, apply)
-
-
-def _int_field(name: str):
-    from pyspark.sql.types import IntegerType, StructField
-
-    return StructField(name, IntegerType(), True)
+        through = self._stored().agg(F.max(RUN_DAY)).first()[0]
+        values = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("string"))])
+        updates.select(
+            KEY, F.lit(through).cast("date").alias("through"), F.current_timestamp().alias("written_at"), values.alias("predictions")
+        ).write.mode("append").parquet(self.corrections_path)
 
 
-def grading_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    return BucketedTable(spark, f"{root.rstrip('/')}/grading_predictions", schemas.GRADING_TABLE_SCHEMA, buckets)
+def grading_table(spark: SparkSession, root: str) -> RunTable:
+    columns = ("final_janghae_grade", "buwi_8", "buwi_9", "buwi_10")
+    return RunTable(spark, f"{root.rstrip('/')}/grading_predictions", schemas.GRADING_TABLE_SCHEMA, columns)
 
 
-def alarm_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
-    return BucketedTable(spark, f"{root.rstrip('/')}/alarm_predictions", schemas.ALARM_TABLE_SCHEMA, buckets)
+def alarm_table(spark: SparkSession, root: str) -> RunTable:
+    """Alarm predictions; a run is named by its alarm day, not by the date on which it ran."""
+    columns = ("final_janghae_grade", "buwi_8", "buwi_9", "buwi_10")
+    return RunTable(spark, f"{root.rstrip('/')}/alarm_predictions", schemas.ALARM_TABLE_SCHEMA, columns)
 
 
 def create_prediction_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimspark import schemas
 from claimspark.plans import jobs, jobs_sql, training
-from claimspark.sources.store import BucketedTable, create_prediction_tables
+from claimspark.sources.store import RunTable, create_prediction_tables
 from claimspark.sources.tables import ClaimTables
 from claimspark.streaming import jobs as sj
 from claimspark.streaming.micro_batches import read_arrivals
@@ -42,28 +43,43 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(job(spark, odd_dir), odd_dir, query)
 
 
-def _store(spark, buckets=4):
+def _store(spark):
     schema = schemas.feature_schema([schemas.KEY, "buwi_8", "first_input_ilsi", "last_change_ilsi"])
-    return BucketedTable(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "t"), schema, buckets)
+    return RunTable(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "t"), schema, ("buwi_8",))
 
 
-def test_store_replaces_a_run_and_updates_by_key(spark):
+def _files(table):
+    return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table.rows_path}/run_day=*/*.parquet")}
+
+
+def test_a_run_replaces_only_its_own_day(spark):
     table = _store(spark)
     day1, day2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
-    rows = [(f"c{i}", None, day1, day1) for i in range(10)]
-    table.append(spark.createDataFrame(rows, table.schema))
-    table.append(spark.createDataFrame([("c1", None, day2, day2), ("c2", None, day2, day2)], table.schema))
-    # Rerun of day 2 with one claim fewer: the day's old rows go, the new ones come in.
-    new = spark.createDataFrame([("c1", None, day2, day2)], table.schema)
-    earlier = table.read().where(F.col("first_input_ilsi") == F.lit(day2)).select(schemas.KEY)
-    table.replace_where(new, earlier, F.col("first_input_ilsi") == F.lit(day2))
-    assert table.read().count() == 11
+    table.append(spark.createDataFrame([(f"c{i}", "00", day1, day1) for i in range(10)], table.schema))
+    table.append(spark.createDataFrame([("c1", "11", day2, day2), ("c2", "11", day2, day2)], table.schema))
+    before = {p: t for p, t in _files(table).items() if "2025-01-01" in p}
+    # Rerun of day 2 with one claim fewer, and with two results for the other.
+    new = spark.createDataFrame([("c1", "00", day2, day2), ("c1", "12", day2, day2)], table.schema)
+    table.replace_runs(new, F.col("first_input_ilsi"), day2, day2)
+    assert {p: t for p, t in _files(table).items() if "2025-01-01" in p} == before
+    got = collections.Counter((r[0], r[1], r[2]) for r in table.read().collect())
+    # Each row of the run keeps its own result; the older row takes the disability, not the '00'.
+    assert got[("c1", "00", day2)] == 1 and got[("c1", "12", day2)] == 1 and got[("c1", "12", day1)] == 1
+    assert got[("c2", "00", day1)] == 1 and sum(got.values()) == 12
+    table.replace_runs(new.limit(0), F.col("first_input_ilsi"), day2, day2)
+    assert table.read().count() == 10
+
+
+def test_update_by_key_reaches_all_stored_rows_and_adds_none(spark):
+    table = _store(spark)
+    day1, day2, day3 = (dt.date(2025, 1, d) for d in (1, 2, 3))
+    table.append(spark.createDataFrame([("c1", None, day1, day1), ("c1", "11", day2, day2), ("c2", None, day1, day1)], table.schema))
     updates = spark.createDataFrame([("c1", "12"), ("missing", "99")], "wonbu_no string, buwi_8 string")
     table.update_by_key(updates, ["buwi_8"])
-    got = collections.Counter((r[0], r[1], r[2]) for r in table.read().collect())
-    assert got[("c1", "12", day1)] == 1 and got[("c1", "12", day2)] == 1
-    assert not any(r[0] == "missing" for r in got)
-    assert sum(got.values()) == 11
+    assert sorted(table.read().select("wonbu_no", "buwi_8").collect()) == [("c1", "12"), ("c1", "12"), ("c2", None)]
+    # A later run counts for earlier rows again.
+    table.append(spark.createDataFrame([("c1", "13", day3, day3)], table.schema))
+    assert {r[0] for r in table.read().where("wonbu_no = 'c1'").select("buwi_8").collect()} == {"13"}
 
 
 def test_create_twice_keeps_rows(spark):

@@ -3,6 +3,7 @@ label, class probabilities, the margin rule and the combined grade of the nightl
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from claimspark import schemas
 from claimspark.functions.grades import combine_grades
 from claimspark.plans import jobs, models
-from claimspark.sources.store import grading_table
+from claimspark.sources.store import alarm_table, grading_table
 from claimspark.sources.tables import ClaimTables
+from tests.conftest import spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +58,28 @@ def test_part_scores_follow_the_margin_rule(run, spark, sf_mid):
         assert r["grade"] == want
 
 
-def test_nightly_grading_combines_parts_and_stores_rows(run, spark):
-    table = grading_table(spark, tempfile.mkdtemp(prefix="predictions-"), buckets=8)
+def test_nightly_grading_stores_the_grades_of_each_row(run, spark):
+    table = grading_table(spark, tempfile.mkdtemp(prefix="predictions-"))
     graded = jobs.grade_claims_nightly(run, table)
-    check = graded.select((F.col("final_janghae_grade").eqNullSafe(combine_grades(jobs.PARTS))).alias("ok"))
-    assert check.where(~F.col("ok")).count() == 0
-    assert graded.count() == jobs.features.claim_features_grading(run.tables).count()
-    stored = table.read()
-    assert stored.count() == graded.count()
-    again = jobs.grade_claims_nightly(run, table)
-    assert table.read().count() == again.count()
+    assert graded.where(~F.col("final_janghae_grade").eqNullSafe(combine_grades(jobs.PARTS))).count() == 0
+    scored = models.score_part_grades(run.model("spine"), jobs.features.claim_features_grading(run.tables), [schemas.KEY, "juchiui_sogyeon"])
+    want = spark_rows(scored.select(schemas.KEY, "juchiui_sogyeon", "grade"))
+    assert want and spark_rows(graded.select(schemas.KEY, "juchiui_sogyeon", "buwi_8")) == want
+    jobs.grade_claims_nightly(run, table)
+    assert spark_rows(table.read().select(schemas.KEY, "juchiui_sogyeon", "buwi_8")) == want
+
+
+def test_alarm_days_screened_on_one_date_are_both_kept(run, spark):
+    table = alarm_table(spark, tempfile.mkdtemp(prefix="alarms-"))
+    first = jobs.screen_claims_alarm(run, table, "2025-01-01").count()
+    second = jobs.screen_claims_alarm(run, table, "2024-12-31").count()
+    assert first and second and table.read().count() == first + second
+    off = table.read().where("final_janghae_grade = 'N' and (buwi_8 <> '00' or buwi_9 <> '00' or buwi_10 <> '00')")
+    assert table.read_runs(jobs.features.ALARM_DAY, jobs.features.ALARM_DAY).count() == first and off.count() == 0
+
+
+def test_an_empty_cohort_loads_no_model(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="no-models-")
+    table = grading_table(spark, tempfile.mkdtemp(prefix="predictions-"))
+    assert jobs.grade_claims_nightly(models.ModelRun(ClaimTables(spark, sf_small), root=root), table, "1999-01-01").isEmpty()
+    assert not os.listdir(root)
