@@ -1,9 +1,10 @@
 """URL filter: fixed host and path rules first, then association rules mined from labelled pages.
 
 Spark's FP-growth finds combinations of URL tokens (host labels, path words, query keys) that go
-with a good or a bad label. Rules are pruned by support and confidence; each is filed under one of
-its tokens, and a URL looks up its own tokens in that index, so only rules that share a token with
-it are tested. Everything runs as Spark expressions, without a shuffle of the pages.
+with a good or a bad label. Rules that could never decide are dropped; each other rule is filed under
+one of its tokens, and a URL looks up its own tokens in that index, so only rules that share a token
+with it are tested. Everything runs as Spark expressions. A small index travels to every task, without
+a shuffle of the pages; a large one is joined with the pages' tokens.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.expressions import let
+from claimspark.settings import materialize
 
 # Share of the labelled pages, and number of them, that must show a combination of tokens.
 MIN_SUPPORT = 0.005
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.9
-# Most rules that are kept, by confidence and support. The index travels to every task, and each
-# rule holds a few tokens, so this bounds it to well under a megabyte.
-MAX_RULES = 2000
+# Most rules whose index travels to every task; each holds a few tokens, so it stays under a megabyte.
+MAX_BROADCAST_RULES = 2000
 
 # (verdict, host, path prefix): the host stands for itself and its subdomains.
 FIXED_RULES = (
@@ -79,13 +80,12 @@ def mine_rules(
     min_support: float = MIN_SUPPORT,
     min_pages: int = MIN_PAGES,
     min_confidence: float = MIN_CONFIDENCE,
-    max_rules: int = MAX_RULES,
 ) -> DataFrame:
     """Association rules ``tokens -> verdict`` from rows of ``url`` and ``bad`` (boolean).
 
-    Columns: ``tokens``, ``verdict``, ``confidence``, ``support``. A rule with the same verdict and
-    no higher confidence than a rule on fewer of its tokens would never win, since shorter rules
-    come first on equal confidence. Too few rows to reach the support give no rules.
+    Columns: ``tokens``, ``verdict``, ``confidence``, ``support``. A rule with no higher confidence than
+    a rule on all but one of its tokens is left out: it would never win, since shorter rules come first
+    on equal confidence. Too few rows to reach the support give no rules.
     """
     verdict = F.when(F.col("bad"), F.lit("label:block")).otherwise(F.lit("label:allow"))
     baskets = urls.where("url is not null and bad is not null").select(
@@ -93,21 +93,30 @@ def mine_rules(
     )
     support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    return (
-        model.associationRules.where(F.col("consequent")[0].startswith("label:"))
-        .select(
-            F.sort_array("antecedent").alias("tokens"),
-            F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
-            "confidence",
-            "support",
-        )
-        .orderBy(F.desc("confidence"), F.size("tokens"), F.desc("support"), "tokens")
-        .limit(max_rules)
+    rules = model.associationRules.where(F.col("consequent")[0].startswith("label:")).select(
+        F.sort_array("antecedent").alias("tokens"),
+        F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
+        "confidence",
+        "support",
+    )
+    return without_redundant(materialize(rules))
+
+
+def without_redundant(rules: DataFrame) -> DataFrame:
+    """``rules`` without those that a rule on all but one of their tokens always beats."""
+    shorter = F.transform("tokens", lambda left_out: F.array_remove("tokens", left_out))
+    beaten = (
+        rules.where(F.size("tokens") > 1)
+        .select(F.col("tokens").alias("own"), "verdict", F.col("confidence").alias("least"), F.explode(shorter).alias("tokens"))
+        .join(rules.select("tokens", "confidence"), "tokens")
+        .where("confidence >= least")
+        .select(F.col("own").alias("tokens"), "verdict")
     )
+    return rules.join(beaten, ["tokens", "verdict"], "left_anti")
 
 
-def inverted_index(rules: DataFrame) -> DataFrame:
-    """One row with a map from a token to the rules filed under it (their least common token)."""
+def rules_by_token(rules: DataFrame) -> DataFrame:
+    """``token`` and the ``rules`` filed under it: each under its least common token."""
     spread = rules.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
     filed = (
         rules.select("*", F.explode("tokens").alias("token"))
@@ -118,34 +127,61 @@ def inverted_index(rules: DataFrame) -> DataFrame:
     entry = F.struct(
         F.col("confidence"), (-F.size("tokens")).alias("brevity"), F.col("support"), F.col("verdict"), F.col("tokens")
     )
-    lists = filed.groupBy("token").agg(F.collect_list(entry).alias("rules"))
-    return lists.agg(F.map_from_entries(F.collect_list(F.struct("token", "rules"))).alias("url_rule_index"))
+    return filed.groupBy("token").agg(F.collect_list(entry).alias("rules"))
+
+
+def _best(found: Column, own: Column) -> Column:
+    """The first in rank of the rules ``found`` whose tokens are all among ``own``."""
+    return F.array_max(F.filter(found, lambda r: F.size(F.array_except(r["tokens"], own)) == 0))
+
+
+def _match_by_index(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``pages`` with ``mined_rule``, looked up in one map that every task holds."""
+    index = rules_by_token(rules).agg(F.map_from_entries(F.collect_list(F.struct("token", "rules"))).alias("url_rule_index"))
+
+    def best_match(own: Column) -> Column:
+        found = F.flatten(F.array_compact(F.transform(own, lambda t: F.try_element_at(F.col("url_rule_index"), t))))
+        return _best(found, own)
+
+    mined = F.when(F.col("fixed_rule").isNull(), let(url_tokens(F.col("url")), best_match))
+    return pages.crossJoin(F.broadcast(index)).withColumn("mined_rule", mined).drop("url_rule_index")
+
+
+def _match_by_join(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """``pages`` with ``mined_rule``, from a join of the distinct URLs' tokens with the filed rules."""
+    urls = pages.where("fixed_rule is null and url is not null").select(F.col("url").alias("judged_url")).distinct()
+    matched = (
+        urls.withColumn("own", url_tokens(F.col("judged_url")))
+        .withColumn("token", F.explode("own"))
+        .join(rules_by_token(rules), "token")
+        .select("judged_url", _best(F.col("rules"), F.col("own")).alias("mined_rule"))
+        .groupBy("judged_url")
+        .agg(F.max("mined_rule").alias("mined_rule"))
+    )
+    return pages.join(matched, F.col("url") == F.col("judged_url"), "left").drop("judged_url")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, max_broadcast_rules: int = MAX_BROADCAST_RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``mined_tokens``; every row stays.
 
     A fixed rule decides where one fits. Elsewhere the mined rule of the highest confidence decides
     (then the shorter, then the better supported one), and a URL that no rule fits is allowed. A
     null URL has an empty host and path and is allowed. Columns of ``pages`` with the names of the
-    new ones are replaced.
+    new ones are replaced. Up to ``max_broadcast_rules`` rules travel to every task; more are joined.
     """
-    tokens = url_tokens(F.col("url"))
-
-    def best_match(own: Column) -> Column:
-        found = F.flatten(F.array_compact(F.transform(own, lambda t: F.try_element_at(F.col("url_rule_index"), t))))
-        return F.array_max(F.filter(found, lambda r: F.size(F.array_except(r["tokens"], own)) == 0))
-
-    return (
-        pages.crossJoin(F.broadcast(inverted_index(rules)))
+    match = _match_by_index if rules.count() <= max_broadcast_rules else _match_by_join
+    named = (
+        pages.drop("mined_rule")
         .withColumn("host", host_of(F.col("url")))
         .withColumn("path", path_of(F.col("url")))
         .withColumn("fixed_rule", fixed_rule(F.col("host"), F.col("path")))
-        .withColumn("mined_rule", F.when(F.col("fixed_rule").isNull(), let(tokens, best_match)))
+    )
+    return (
+        match(named, rules)
         .withColumn("rule", F.col("fixed_rule")["rule"])
         .withColumn("verdict", F.coalesce(F.col("fixed_rule")["verdict"], F.col("mined_rule")["verdict"], F.lit("allow")))
         .withColumn("mined_tokens", F.col("mined_rule")["tokens"])
-        .drop("url_rule_index", "fixed_rule", "mined_rule")
+        .drop("fixed_rule", "mined_rule")
     )
 
 

@@ -20,3 +20,13 @@ def test_without_labels_nothing_is_mined(spark):
     pages = spark.createDataFrame([(1, "http://q.org/casino")], "page_id long, url string")
     assert [r.verdict for r in u.judge_urls(pages, rules).collect()] == ["allow"]
     assert u.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_one_large_site_does_not_displace_block_rules(spark):
+    site = "http://a.b.good.org/" + "/".join(f"part{chr(97 + i)}" for i in range(7))
+    urls = [(f"{site}/{i}", False) if i % 3 == 0 else (f"http://h{i}.org/{'casino' if i % 3 == 1 else 'news'}/{i}", i % 3 == 1 and i % 25 > 0) for i in range(3000)]
+    rules = u.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"))
+    pages = spark.createDataFrame([("http://q.org/casino/7",), (f"{site}/5",), ("http://q.org/news/1",), (None,), ("http://q.org/casino/7",)], "url string")
+    for most in (u.MAX_BROADCAST_RULES, 0):
+        judged = sorted((r.url or "", r.verdict) for r in u.judge_urls(pages, rules, most).collect())
+        assert judged == [("", "allow"), (f"{site}/5", "allow"), ("http://q.org/casino/7", "block"), ("http://q.org/casino/7", "block"), ("http://q.org/news/1", "allow")]
