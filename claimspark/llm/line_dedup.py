@@ -1,8 +1,9 @@
-"""Line deduplication over windows of three lines.
+"""Line deduplication over windows of three sentences, long lines and short texts.
 
-Each run of three neighbouring lines is hashed, and runs that occur more than once anywhere are found
-by a grouped count. The first occurrence (by ``doc_id``, then place) stays; the lines of every later
-one are removed, with overlapping windows merged into one span. Only Spark expressions are used.
+Lines are cut into sentences. Each run of three neighbouring sentences is hashed, and so is each line of
+over 50 words and each text of fewer than three sentences. What occurs more than once anywhere is found
+by a grouped count. The first occurrence (by ``doc_id``, then place) stays; the sentences of every later
+one are removed. Only Spark expressions are used.
 """
 
 from __future__ import annotations
@@ -13,46 +14,88 @@ from pyspark.sql import functions as F
 from claimspark.llm.expressions import let
 
 WINDOW = 3
+# A line of more words than this is a passage of its own.
+LONG_LINE_WORDS = 50
+
+
+def _units(text: Column) -> Column:
+    """The sentences and line ends of ``text`` in order, each with the space after it; joined they give ``text``."""
+    return F.split(text, r"(?<=\n)|(?<=[.?!][ \t])(?=[^ \t\r\n])")
+
+
+def _bare(text: Column) -> Column:
+    return F.trim(F.translate(text, "\t\r\n", "   "))
 
 
 def _windows(text: Column) -> Column:
-    """Hash and first and last line number of each run of ``WINDOW`` lines that hold a word.
+    """Hash and first and last unit of each run of ``WINDOW`` units with a word, long line and short text.
 
     Blank lines are passed over: they neither make two runs differ nor form a run of their own.
     """
-    lines = F.filter(
-        F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.trim(F.translate(line, "\t\r", "  ")).alias("line"), i.alias("i"))),
-        lambda x: x["line"] != "",
+    units = F.filter(
+        F.transform(_units(text), lambda unit, i: F.struct(_bare(unit).alias("line"), i.alias("i"), unit.endswith("\n").alias("ends"))),
+        lambda x: (x["line"] != "") | x["ends"],
     )
+    span = lambda hashed, first, last: F.struct(hashed.alias("hash"), first.alias("first"), last.alias("last"))
 
     def runs(own: Column) -> Column:
-        run = lambda k: F.struct(
-            F.xxhash64(*[F.get(own, k + j)["line"] for j in range(WINDOW)]).alias("hash"),
-            F.get(own, k)["i"].alias("first"),
-            F.get(own, k + WINDOW - 1)["i"].alias("last"),
+        run = lambda k: span(
+            F.xxhash64(*[F.get(own, k + j)["line"] for j in range(WINDOW)]), F.get(own, k)["i"], F.get(own, k + WINDOW - 1)["i"]
+        )
+        whole = F.array(span(F.xxhash64(F.lit("text"), F.array_join(own["line"], "\n")), F.get(own, F.lit(0))["i"], F.element_at(own, -1)["i"]))
+        return (
+            F.when(F.size(own) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(own) - WINDOW), run))
+            .when(F.size(own) > 0, whole)
+            .otherwise(F.array().cast("array<struct<hash:bigint,first:int,last:int>>"))
         )
-        return F.when(F.size(own) >= WINDOW, F.transform(F.sequence(F.lit(0), F.size(own) - WINDOW), run))
 
-    return let(lines, runs)
+    def long_lines(own: Column) -> Column:
+        # A line starts after each unit that ends one.
+        stops = F.concat(F.filter(F.transform(own, lambda x, k: F.when(x["ends"], k)), lambda k: k.isNotNull()), F.array(F.size(own) - 1))
+
+        def lines(ends: Column) -> Column:
+            def line(stop: Column, i: Column) -> Column:
+                start = F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
+                held = F.slice(own, start + 1, F.greatest(F.lit(0), stop - start + 1))
+                return let(held, lambda x: F.when(
+                    F.size(F.split(F.array_join(x["line"], " "), " +")) > LONG_LINE_WORDS,
+                    span(F.xxhash64(F.lit("line"), F.array_join(x["line"], " ")), F.get(x, F.lit(0))["i"], F.element_at(x, -1)["i"]),
+                ))
+
+            return F.array_compact(F.transform(ends, line))
+
+        return F.when(F.size(own) > 0, let(stops, lines)).otherwise(F.array().cast("array<struct<hash:bigint,first:int,last:int>>"))
+
+    worded = lambda x: F.filter(x, lambda u: u["line"] != "")
+    return let(units, lambda x: F.concat(let(worded(x), runs), long_lines(x)))
 
 
 def _without(text: Column, spans: Column) -> Column:
-    """``text`` without the lines in ``spans``, an array sorted by start; its stops rise as well."""
-    gap = lambda lines, start, stop: F.slice(lines, start + 1, F.greatest(F.lit(0), stop - start))
+    """``text`` without the units in ``spans``; what is left of a line keeps its line end."""
+    gone = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"]))))
+
+    def rest(units: Column, removed: Column) -> Column:
+        numbered = F.transform(units, lambda unit, i: F.struct(unit.alias("unit"), i.alias("i")))
+        kept = F.filter(numbered, lambda x: ~F.array_contains(removed, x["i"]))
+
+        def joined(own: Column) -> Column:
+            def piece(x: Column, k: Column) -> Column:
+                new_line = F.get(units, x["i"] - 1).endswith("\n") & ~F.get(own, k - 1)["unit"].endswith("\n")
+                return F.concat(F.when(new_line, "\n").otherwise(""), x["unit"])
+
+            return F.array_join(F.transform(own, piece), "")
 
-    def rest(lines: Column) -> Column:
-        before = F.transform(spans, lambda s, i: gap(lines, F.coalesce(F.get(spans, i - 1)["last"] + 1, F.lit(0)), s["first"]))
-        after = gap(lines, F.element_at(spans, -1)["last"] + 1, F.size(lines))
-        return F.array_join(F.concat(F.flatten(before), after), "\n")
+        whole = let(kept, joined)
+        return F.when(F.array_contains(removed, F.size(units) - 1), F.regexp_replace(whole, r"\n\z", "")).otherwise(whole)
 
-    return let(F.split(text, "\n"), rest)
+    return let(_units(text), lambda units: let(gone, lambda removed: rest(units, removed)))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_windows``: how many were cut.
 
     All rows and other columns stay (a column named ``removed_windows`` is replaced). Null texts stay
-    null, and texts of fewer than three lines with a word stay as they are. A text may end up empty.
+    null. A text may end up empty.
     Rows that repeat both ``doc_id`` and text are one document and treated alike.
     """
     columns = [c for c in docs.columns if c != "removed_windows"]

@@ -1,5 +1,7 @@
 from claimspark.llm.line_dedup import remove_repeated_lines
 
+from .conftest import prose
+
 
 def cleaned(docs):
     return {r.doc_id: (r.text, r.removed_windows) for r in remove_repeated_lines(docs).collect()}
@@ -15,7 +17,8 @@ def test_odd_rows_stay(docs_of, odd_texts):
     rows = remove_repeated_lines(docs)
     assert rows.columns == [*docs.columns, "removed_windows"] and rows.count() == docs.count()
     found = cleaned(docs)
-    assert all(found[i] == (t, 0) for i, t in enumerate(odd_texts))
+    assert all(found[i] == (t, 0) for i, t in enumerate(odd_texts[:-1]))
+    assert odd_texts[-1] == odd_texts[-2] and found[len(odd_texts) - 1][0] == ""
     assert found[None] == ("a\nb\nc", 0) and found[70] == ("", 1)
     assert remove_repeated_lines(docs_of([])).count() == 0
 
@@ -27,3 +30,12 @@ def test_repeated_rows_of_one_document_are_alike(docs_of):
 def test_first_place_stays_in_a_text_that_repeats_itself(docs_of):
     found = cleaned(docs_of([(1, "\n".join("a" * 9)), (2, "a\na\na\na"), (3, "p\nq\np\nq\np\nq")]))
     assert [found[i][0] for i in (1, 2, 3)] == ["a\na\na", "", "p\nq\np\nq\np\nq"]
+
+
+def test_passages_on_one_or_two_lines_go(docs_of):
+    long_line = prose(1, 60).replace(".", ",")
+    found = cleaned(docs_of([
+        (1, f"One here. {prose(2, 40)}\nend"), (2, f"Other start. {prose(2, 40)}\nlast"), (3, f"a\n{long_line}\nb"), (4, f"c\n{long_line}\nd"),
+        (5, "short text"), (6, "short text"), (7, "short text, but another"),
+    ]))
+    assert [found[i][0] for i in (2, 4, 5, 6, 7)] == ["Other start. \nlast", "c\nd", "short text", "", "short text, but another"]
