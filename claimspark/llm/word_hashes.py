@@ -9,7 +9,10 @@ import numpy as np
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+# Which bytes stand between words: space and the controls tab to carriage return; between search terms:
+# all of ASCII but letters and digits.
+WORD_BREAKS = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+TERM_BREAKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # Texts are hashed together up to about this many bytes; a longer text is hashed alone.
 CHUNK_BYTES = 1 << 20
 
@@ -33,9 +36,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_chunk(texts: list[bytes]) -> Iterator[np.ndarray]:
+def _hash_chunk(texts: list[bytes], breaks: np.ndarray) -> Iterator[np.ndarray]:
     joined = np.frombuffer(b"\n" + b"\n".join(texts).translate(_LOWER) + b"\n", np.uint8)
-    space = _IS_SPACE[joined]
+    space = breaks[joined]
     edges = np.flatnonzero(space[1:] != space[:-1]) + 1
     starts, stops = edges[::2], edges[1::2]
     powers, inverses = _grown_powers(len(joined))
@@ -46,16 +49,16 @@ def _hash_chunk(texts: list[bytes]) -> Iterator[np.ndarray]:
     yield from np.split(words, cuts[:-1]) if len(texts) else ()
 
 
-def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """For each text the hashes of its words in order: runs of characters between spaces, tabs and
-    line ends, with A-Z lower-cased. Null and blank texts have none."""
+def word_hashes(texts: Iterable[str | None], breaks: np.ndarray = WORD_BREAKS) -> Iterator[np.ndarray]:
+    """For each text the hashes of its words in order: runs of characters between ``breaks`` (spaces,
+    tabs and line ends, unless others are given), with A-Z lower-cased. Null and blank texts have none."""
     chunk, size = [], 0
     for text in texts:
         raw = (text or "").encode("utf-8", "replace")
         if chunk and size + len(raw) > CHUNK_BYTES:
-            yield from _hash_chunk(chunk)
+            yield from _hash_chunk(chunk, breaks)
             chunk, size = [], 0
         chunk.append(raw)
         size += len(raw) + 1
     if chunk:
-        yield from _hash_chunk(chunk)
+        yield from _hash_chunk(chunk, breaks)
