@@ -19,51 +19,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from claimspark.llm.components import connected_components
+from claimspark.llm.shingle_sets import PLACES, confirmed, digest_of, may_link, shingle_sets, shingles, sketch_of
 from claimspark.llm.word_hashes import mixed, word_hashes
 from claimspark.settings import materialize
 
 BANDS = 9
 ROWS = 2
-SKETCH_WORDS = 8
 
 _FACTORS = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_PLACES = mixed(np.arange(1001, 1101, dtype=np.uint64)) | np.uint64(1)
-
-
-def shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``size`` words; of the whole sequence if it is shorter."""
-    if not len(words):
-        return words
-    size = min(size, len(words))
-    last = len(words) - size + 1
-    total = np.full(last, size, np.uint64)
-    for k in range(size):
-        total += words[k : k + last] * _PLACES[k]
-    return np.unique(mixed(total))
 
 
 def _bands(own: np.ndarray) -> np.ndarray:
     """Hashes of all bands of both collections."""
     minima = np.min(own * _FACTORS[:, None], axis=1) if len(own) < 4096 else np.array([np.min(own * f) for f in _FACTORS])
-    return mixed(minima.reshape(-1, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64).view(np.int64)
-
-
-def _sketch(own: np.ndarray) -> np.ndarray:
-    """Bit i is the parity of the shingles that fall on it: two sketches differ in at most as many
-    bits as the sets do in elements."""
-    bits = np.bincount((own & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
-
-
-def _digest(words: np.ndarray) -> bytes:
-    import hashlib
-
-    return hashlib.blake2b(words.tobytes(), digest_size=16).digest()
+    return mixed(minima.reshape(-1, ROWS) * PLACES[:ROWS]).sum(axis=1, dtype=np.uint64).view(np.int64)
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -74,7 +48,7 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
             rows = []
             for words in word_hashes(batch["text"]):
                 own = shingles(words, size)
-                rows.append((_digest(words), len(own), _bands(own) if len(own) else None, _sketch(own) if len(own) else None))
+                rows.append((digest_of(words), len(own), _bands(own) if len(own) else None, sketch_of(own) if len(own) else None))
             out = pd.DataFrame(rows, columns=["digest", "n_shingles", "bands", "sketch"])
             out.insert(0, "id", batch["id"].astype("Int64"))
             yield out
@@ -83,43 +57,6 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInPandas(sign, schema)
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``shingles`` of the documents in ``ids``."""
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(words, size).view(np.int64) for words in word_hashes(batch["text"])]
-            yield pd.DataFrame({"id": batch["id"], "shingles": sets})
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    return texts.mapInPandas(build, "id long, shingles array<long>")
-
-
-def _may_link(left: str, right: str, percent: int) -> Column:
-    """Whether sizes and sketches leave room for a similarity of ``percent``.
-
-    At similarity t the sets differ in at most (1 - t) / (1 + t) of the sum of their sizes.
-    """
-    a, b = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
-    apart = sum(
-        (F.bit_count(F.col(f"{left}.sketch")[i].bitwiseXOR(F.col(f"{right}.sketch")[i])) for i in range(SKETCH_WORDS)),
-        F.lit(0),
-    )
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * apart <= (100 - percent) * (a + b))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("own"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
-    both = F.size(F.array_intersect("own", "other"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .where(100 * both >= percent * (F.size("own") + F.size("other") - both))
-        .select("a", "b")
-    )
-
-
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -145,13 +82,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .drop("tail")
     )
     sketches = nodes.select("id", F.struct("n_shingles", "sketch").alias("sketch"))
-    sets = materialize(_shingle_sets(docs, members.select("id").distinct(), shingle_words))
+    sets = materialize(shingle_sets(docs, members.select("id").distinct(), shingle_words))
 
     def with_sketches(pairs: DataFrame) -> DataFrame:
         return pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
 
     stars = members.where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    links = materialize(_confirmed(with_sketches(stars).where(_may_link("left", "right", percent)).select("a", "b"), sets, percent))
+    links = materialize(confirmed(with_sketches(stars).where(may_link("left", "right", percent)).select("a", "b"), sets, percent))
     groups = connected_components(links)
     # Members of one bucket that the first links left in different components.
     labels = groups.select("id", F.col("component").alias("label"))
@@ -167,8 +104,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     left = apart.where("label <> low").select("key", F.col("id").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("left"))
     right = apart.select("key", F.col("id").alias("b"), F.col("label").alias("label_b"), F.col("low").alias("low_b"), F.col("sketch").alias("right"))
     once = (F.col("label_b") == F.col("low_b")) | (F.col("a") < F.col("b"))
-    across = left.join(right, "key").where((F.col("label_a") != F.col("label_b")) & once & _may_link("left", "right", percent))
-    more = materialize(_confirmed(across.select("a", "b").distinct(), sets, percent))
+    across = left.join(right, "key").where((F.col("label_a") != F.col("label_b")) & once & may_link("left", "right", percent))
+    more = materialize(confirmed(across.select("a", "b").distinct(), sets, percent))
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     component = groups.select("id", "component").union(nodes.select("id", "id")).groupBy("id").agg(F.min("component").alias("component_id"))

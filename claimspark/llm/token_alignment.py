@@ -84,12 +84,12 @@ def product(left: Matrix, right: Matrix) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 class Alignment:
-    """Two sequences of tokens that cover the same bytes, given by their lengths in bytes."""
+    """Two sequences of tokens that cover the same bytes, given by their lengths in bytes, none of them 0."""
 
     def __init__(self, a: np.ndarray, b: np.ndarray) -> None:
         self.a, self.b = a, b
         self.ends_a, self.ends_b = np.cumsum(a), np.cumsum(b)
-        self.cuts = np.intersect1d(self.ends_a, self.ends_b)
+        self.cuts = np.intersect1d(self.ends_a, self.ends_b, assume_unique=True)
         self.group_a = np.searchsorted(self.cuts, self.ends_a)
         self.group_b = np.searchsorted(self.cuts, self.ends_b)
 
