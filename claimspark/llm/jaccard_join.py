@@ -35,11 +35,8 @@ from claimspark.settings import materialize
 # Segments in which parts with one element left out are filed as well.
 SOFT_SEGMENTS = 2
 
-SET_SCHEMA = "id long, digest binary, n_shingles long, sketch array<long>"
-KEY_SCHEMA = (
-    "id long, digest binary, own array<long>, below array<long>, own_cut array<long>, own_cut_at array<int>, "
-    "below_cut array<long>, below_cut_at array<int>, own_spare int, below_spare int"
-)
+SET_SCHEMA = "id long, digest binary, n_shingles long, sketch array<long>, own_spare int, below_spare int"
+KEY_SCHEMA = "id long, digest binary, keys array<long>, ends array<int>"
 
 
 def differences(a: int, b: int, percent: int) -> int:
@@ -70,14 +67,14 @@ class Band:
         """How many segments a set of ``size`` may leave out when it searches this band."""
         return self.segments + self.soft - 1 - differences(size, min(size, self.largest), percent)
 
-    def keys(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the part in each segment, then of parts without one element and their segments."""
+    def keys(self, own: np.ndarray) -> list[np.ndarray]:
+        """Hashes of the part in each segment; then, per soft segment, of its part without each of its elements."""
         bounds = np.append(np.searchsorted(own, self._edges), len(own))
         values = mixed(own)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
         parts = sums[bounds[1:]] - sums[bounds[:-1]] + self._salts
-        at = np.repeat(np.arange(self.soft), np.diff(bounds[: self.soft + 1]))
-        return mixed(parts).view(np.int64), mixed(parts[at] - values[: len(at)]).view(np.int64), at
+        cut = [mixed(parts[i] - values[bounds[i] : bounds[i + 1]]) for i in range(self.soft)]
+        return [mixed(parts), *cut, *[own[:0]] * (SOFT_SEGMENTS - self.soft)]
 
 
 @lru_cache(maxsize=256)
@@ -85,16 +82,25 @@ def _band(number: int, percent: int) -> Band:
     return Band(number, percent)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: ``id``, ``digest`` of its words, ``n_shingles`` and ``sketch``."""
+def _bands(size: int, percent: int) -> tuple[Band, Band | None]:
+    """The band of a set, and the one below if similar sets may lie there."""
+    number = int(np.searchsorted(_first_sizes(percent), size, "right")) - 1
+    below = _band(number - 1, percent) if number else None
+    return _band(number, percent), below if below and 100 * below.largest >= percent * size else None
+
+
+def _sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per row: ``id``, ``digest`` of its words, ``n_shingles``, ``sketch``, and what it may leave out of each band."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for words in word_hashes(batch["text"]):
-                own = shingles(words, size)
-                rows.append((digest_of(words), len(own), sketch_of(own) if len(own) else None))
-            out = pd.DataFrame(rows, columns=["digest", "n_shingles", "sketch"])
+                own, sketch, spares = shingles(words, size), None, [0, 0]
+                if len(own):
+                    sketch, spares = sketch_of(own), [b.spare(len(own), percent) if b else 0 for b in _bands(len(own), percent)]
+                rows.append((digest_of(words), len(own), sketch, *spares))
+            out = pd.DataFrame(rows, columns=["digest", "n_shingles", "sketch", "own_spare", "below_spare"])
             out.insert(0, "id", batch["id"].astype("Int64"))
             yield out
 
@@ -102,26 +108,23 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row with words and an id: what it files and searches in its own band and in the one below."""
+    """Per row with words and an id: all hashes it files or searches, in blocks that end at ``ends``.
+
+    First come its parts in its own band, then those in the band below; then, segment by segment, the parts
+    without one element, again for its own band and for the one below.
+    """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        none = np.zeros(0, np.int64)
+        none = [np.zeros(0, np.uint64)] * (1 + SOFT_SEGMENTS)
         for batch in batches:
             rows = []
             for i, words in zip(batch["id"], word_hashes(batch["text"])):
                 own = shingles(words, size)
-                if not len(own):
-                    continue
-                number = int(np.searchsorted(_first_sizes(percent), len(own), "right")) - 1
-                band = _band(number, percent)
-                here, cut, cut_at = band.keys(own)
-                below = _band(number - 1, percent) if number else None
-                if below and 100 * below.largest >= percent * len(own):
-                    found, spare = below.keys(own), below.spare(len(own), percent)
-                else:
-                    found, spare = (none, none, none), 0
-                rows.append((i, digest_of(words), here, found[0], cut, cut_at, found[1], found[2], band.spare(len(own), percent), spare))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in KEY_SCHEMA.split(", ")])
+                if len(own):
+                    here, below = (b.keys(own) if b else none for b in _bands(len(own), percent))
+                    blocks = [here[0], below[0], *here[1:], *below[1:]]
+                    rows.append((i, digest_of(words), np.concatenate(blocks).view(np.int64), np.cumsum([len(x) for x in blocks])))
+            yield pd.DataFrame(rows, columns=["id", "digest", "keys", "ends"])
 
     return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text").mapInPandas(build, KEY_SCHEMA)
 
@@ -133,16 +136,14 @@ def _buckets(keys: DataFrame) -> DataFrame:
     element left out; ``whole`` and ``parts`` count what can be found under the key, of either kind, and
     ``whole_head`` and ``parts_head`` are the smallest ids among it.
     """
-
-    def entries(column: str, files: bool, cut: bool) -> str:
-        segment = f"{column}_at[i]" if cut else "i"
-        return f"transform({column}, (k, i) -> struct(k as key, int({segment}) as segment, {files} as files, {cut} as cut))"
-
-    arrays = [entries("own", True, False), entries("below", False, False), entries("own_cut", True, True), entries("below_cut", False, True)]
-    rows = keys.select("id", "own_spare", "below_spare", F.explode(F.expr(f"concat({', '.join(arrays)})")).alias("e"))
-    rows = rows.select("id", "e.*", F.when(F.col("e.files"), F.col("own_spare")).otherwise(F.col("below_spare")).alias("spare"))
+    block = "+".join(f"int(at >= ends[{i}])" for i in range(1 + 2 * SOFT_SEGMENTS))
+    segment = f"case block when 0 then at when 1 then at - ends[0] else (block - 2) % {SOFT_SEGMENTS} end"
+    files = f"block = 0 or block between 2 and {1 + SOFT_SEGMENTS}"
+    rows = keys.select("id", "ends", F.posexplode("keys").alias("at", "key")).withColumn("block", F.expr(block))
+    # Segment and marks share one number, as most rows are only shuffled to be dropped.
+    rows = rows.select("id", "key", F.expr(f"4 * ({segment}) + 2 * int({files}) + int(block > 1)").alias("place"))
     bucket = Window.partitionBy("key")
-    whole, parts = F.when(F.expr("files and not cut"), F.col("id")), F.when(F.expr("files and cut"), F.col("id"))
+    whole, parts = F.when(F.expr("place % 4 = 2"), F.col("id")), F.when(F.expr("place % 4 = 3"), F.col("id"))
     return (
         rows.withColumns({"low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
         .where("low <> high")
@@ -151,31 +152,31 @@ def _buckets(keys: DataFrame) -> DataFrame:
             "whole_head": F.min(whole).over(bucket), "parts_head": F.min(parts).over(bucket),
         })
         .where("whole + parts > 0")
-        .drop("low", "high")
+        .selectExpr("id", "key", "place div 4 as segment", "place % 4 >= 2 as files", "place % 2 = 1 as cut", "whole", "parts", "whole_head", "parts_head")
     )
 
 
-def _searches(buckets: DataFrame) -> DataFrame:
+def _searches(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """What each set must look up: ``id``, ``key``, ``cut`` (which kind of part) and the bucket's ``head``.
 
     Each set leaves out the costliest units it can spare. A unit is a segment, or for the first segments
     also the agreement but for one element, which can only be kept together with the segment itself.
     """
     others = F.col("whole") - F.expr("int(files and not cut)")
-    segment = buckets.groupBy("id", "files", "segment").agg(
-        F.first("spare").alias("spare"),
+    segments = buckets.groupBy("id", "files", "segment").agg(
         F.coalesce(F.max(F.when(~F.col("cut"), others)), F.lit(0)).alias("equal"),
         F.sum(F.when(F.col("cut"), F.col("whole")).otherwise(F.col("parts"))).alias("nearly"),
     )
-    units = segment.select(
-        "id", "files", "segment", "spare",
-        F.explode(F.expr(f"""
-            if(segment < {SOFT_SEGMENTS},
-               array(struct(0 as level, equal as cost), struct(1 as level, equal + nearly as cost)),
-               array(struct(0 as level, equal as cost)))""")).alias("unit"),
-    ).where("unit.cost > 0")
+    equal, nearly = "struct(0 as level, equal as cost)", "struct(1 as level, equal + nearly as cost)"
+    unit = F.explode(F.expr(f"if(segment < {SOFT_SEGMENTS}, array({equal}, {nearly}), array({equal}))"))
+    units = segments.select("id", "files", "segment", unit.alias("unit")).where("unit.cost > 0")
     costliest = Window.partitionBy("id", "files").orderBy(F.desc("unit.cost"), F.desc("unit.level"), "segment")
-    kept = units.withColumn("place", F.row_number().over(costliest)).where("place > spare").select("id", "files", "segment", "unit.level")
+    kept = (
+        units.withColumn("place", F.row_number().over(costliest))
+        .join(sets.select("id", "own_spare", "below_spare"), "id")
+        .where("place > if(files, own_spare, below_spare)")
+        .select("id", "files", "segment", "unit.level")
+    )
     found = buckets.join(kept, ["id", "files", "segment"])
     looked_up = [
         found.where("level = 0 and not cut").select("id", "key", F.lit(False).alias("cut"), F.col("whole_head").alias("head")),
@@ -193,15 +194,14 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     nothing. Rows with a null ``doc_id`` have no component. Repeated rows give repeated results; rows that
     share a ``doc_id`` but not the text are linked by either text. Other columns are ignored.
     """
-    signed = materialize(_sets(docs, shingle_words))
+    signed = materialize(_sets(docs, shingle_words, percent))
     nodes = materialize(
         signed.where("n_shingles > 0 and id is not null").groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n_shingles", "sketch", "own_spare", "below_spare")))
     )
-    keys = _keys(docs, shingle_words, percent)
-    folded = keys.groupBy("digest").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in keys.columns[2:]))
+    folded = _keys(docs, shingle_words, percent).groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("ends").alias("ends"))
     buckets = materialize(_buckets(folded))
-    searches = materialize(_searches(buckets))
+    searches = materialize(_searches(buckets, nodes))
     sketches = nodes.select("id", F.struct("n_shingles", "sketch").alias("sketch"))
 
     def similar(pairs: DataFrame) -> DataFrame:

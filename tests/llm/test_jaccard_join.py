@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from claimspark.llm.jaccard_join import _band, _buckets, _first_sizes, _keys, _searches, differences, jaccard_groups
+from claimspark.llm.jaccard_join import _band, _buckets, _first_sizes, _keys, _searches, _sets, differences, jaccard_groups
 
 from .conftest import prose
 from .test_near_duplicates import brute, edited
@@ -36,8 +36,9 @@ def test_every_similar_pair_meets(docs_of):
     group, _ = brute(rows)
     pairs = {(i + 1, i) for i in range(0, len(rows), 2) if group[i] == group[i + 1]}
     assert len(pairs) > 50
-    buckets = _buckets(_keys(docs_of(rows), 5, 80)).persist()
-    searches = _searches(buckets)
+    docs = docs_of(rows)
+    buckets = _buckets(_keys(docs, 5, 80)).persist()
+    searches = _searches(buckets, _sets(docs, 5, 80))
     met = searches.alias("s").join(buckets.where("files").alias("f"), ["key", "cut"]).selectExpr("s.id a", "f.id b").where("a <> b").distinct()
     assert pairs <= {(max(r.a, r.b), min(r.a, r.b)) for r in met.collect()}
     buckets.unpersist()
@@ -58,7 +59,7 @@ def test_common_parts_are_left_out(docs_of):
     docs = docs_of([(k, f"{shared} {prose(100 + k, 90)}") for k in range(300)])
     buckets = _buckets(_keys(docs, 5, 80))
     assert buckets.count() > 300
-    assert _searches(buckets).count() < 30
+    assert _searches(buckets, _sets(docs, 5, 80)).count() < 30
 
 
 def test_odd_keys_and_empty_table(docs_of):
