@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.expressions import let
+from claimspark.settings import new_workspace
 
 WINDOW = 3
 # A line of more words than this is a passage of its own.
@@ -57,10 +58,10 @@ def _windows(text: Column) -> Column:
             def line(stop: Column, i: Column) -> Column:
                 start = F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))
                 held = F.slice(own, start + 1, F.greatest(F.lit(0), stop - start + 1))
-                return let(held, lambda x: F.when(
-                    F.size(F.split(F.array_join(x["line"], " "), " +")) > LONG_LINE_WORDS,
-                    span(F.xxhash64(F.lit("line"), F.array_join(x["line"], " ")), F.get(x, F.lit(0))["i"], F.element_at(x, -1)["i"]),
-                ))
+                # So many words need at least as many characters and spaces, which is quicker to see.
+                long = lambda line: (F.char_length(line) > 2 * LONG_LINE_WORDS) & (F.size(F.split(line, " +")) > LONG_LINE_WORDS)
+                whole = lambda x: span(F.xxhash64(F.lit("line"), F.array_join(x["line"], " ")), F.get(x, F.lit(0))["i"], F.element_at(x, -1)["i"])
+                return F.when(long(F.array_join(held["line"], " ")), let(held, whole))
 
             return F.array_compact(F.transform(ends, line))
 
@@ -75,13 +76,12 @@ def _without(text: Column, spans: Column) -> Column:
     gone = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["last"]))))
 
     def rest(units: Column, removed: Column) -> Column:
-        numbered = F.transform(units, lambda unit, i: F.struct(unit.alias("unit"), i.alias("i")))
-        kept = F.filter(numbered, lambda x: ~F.array_contains(removed, x["i"]))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), removed)
 
         def joined(own: Column) -> Column:
-            def piece(x: Column, k: Column) -> Column:
-                new_line = F.get(units, x["i"] - 1).endswith("\n") & ~F.get(own, k - 1)["unit"].endswith("\n")
-                return F.concat(F.when(new_line, "\n").otherwise(""), x["unit"])
+            def piece(i: Column, k: Column) -> Column:
+                new_line = F.get(units, i - 1).endswith("\n") & ~F.get(units, F.get(own, k - 1)).endswith("\n")
+                return F.concat(F.when(new_line, "\n").otherwise(""), F.get(units, i))
 
             return F.array_join(F.transform(own, piece), "")
 
@@ -100,17 +100,21 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     columns = [c for c in docs.columns if c != "removed_windows"]
     rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
-    windows = docs.select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.inline(_windows(F.col("text")))
-    )
+    # Written once, as they are grouped first and then joined with what the groups show.
+    spark, folder = docs.sparkSession, f"{new_workspace(docs.sparkSession, 'line-windows')}/windows"
+    found = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.inline(_windows(F.col("text"))))
+    found.write.parquet(folder)
+    windows = spark.read.schema(found.schema).parquet(folder)
     place = F.struct("id", "digest", "first", "last")
     # A run that overlaps its own first occurrence is a part of that, not a later one.
     within_origin = F.struct("id", "digest").eqNullSafe(F.struct("origin.id", "origin.digest")) & (F.col("first") <= F.col("origin.last"))
+    # A passage is repeated if its places differ; their hashes tell, and take less room than the places.
+    named = F.xxhash64("id", "digest", "first", "last")
     repeated = (
         windows.groupBy("hash")
-        .agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-        .where("origin <> latest or not (origin <=> latest)")
-        .drop("latest")
+        .agg(F.min(place).alias("origin"), F.min(named).alias("low"), F.max(named).alias("high"))
+        .where("low <> high")
+        .drop("low", "high")
     )
     spans = (
         windows.join(repeated, "hash")

@@ -41,7 +41,7 @@ def _bands(own: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """Per row: ``id``, ``digest`` of its words, ``n_shingles``, ``bands`` and ``sketch``."""
+    """Per row: ``id``, ``text_hash``, ``digest`` of its words, ``n_shingles``, ``bands`` and ``sketch``."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -50,15 +50,16 @@ def _signatures(docs: DataFrame, size: int) -> DataFrame:
                 own = shingles(words, size)
                 rows.append((digest_of(words), len(own), _bands(own) if len(own) else None, sketch_of(own) if len(own) else None))
             out = pd.DataFrame(rows, columns=["digest", "n_shingles", "bands", "sketch"])
+            out.insert(0, "text_hash", batch["text_hash"])
             out.insert(0, "id", batch["id"].astype("Int64"))
             yield out
 
-    schema = "id long, digest binary, n_shingles long, bands array<long>, sketch array<long>"
-    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInPandas(sign, schema)
+    schema = "id long, text_hash long, digest binary, n_shingles long, bands array<long>, sketch array<long>"
+    return docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(sign, schema)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """Per row of ``docs``: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` tells whether it is
     the row's own. Null and blank texts have no shingles and no links. Rows with a null ``doc_id`` are
@@ -112,19 +113,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = nodes.select("digest", "id").join(component, "id").select("digest", "component_id")
     linked = F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component_id")), F.col("id"))
     return signed.join(classes, "digest", "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", linked.alias("component_id"), F.coalesce(linked == F.col("id"), F.lit(True)).alias("kept")
+        F.col("id").alias("doc_id"), "text_hash", "n_shingles", linked.alias("component_id"), F.coalesce(linked == F.col("id"), F.lit(True)).alias("kept")
     )
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stand for their group of near duplicates, with their own columns.
 
-    Of rows with the same ``doc_id`` and group all stay.
+    Rows that repeat both ``doc_id`` and text all stay. Of a ``doc_id`` with several texts only those go
+    that another document has.
     """
-    kept = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_anti")
+    dropped = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("dropped_id"), "text_hash").distinct()
+    same = (docs["doc_id"].cast("long") == dropped["dropped_id"]) & (F.xxhash64(docs["text"]) == dropped["text_hash"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents on shingles of four words."""
-    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4)
+    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=4).drop("text_hash")

@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.span_tagger import WIDTH, SpanTagger, character_codes, spans_of
+from claimspark.settings import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 # Most windows that the tagger learns from. They are drawn by hash from all windows of the corpus.
 TRAINING_WINDOWS = 3000
 CONTEXT = 24  # characters read on either side of a digit or at sign
+LONGEST_LESSON = 40  # characters of the longest value that the tagger learns from
 WINDOWS_AT_ONCE = 512
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -34,6 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGNAL = re.compile(r"[0-9]+|@|[(\[]at[)\]]", re.IGNORECASE)
+# What is left of a domain after any of its parts: a word after a bracket or at sign, then words after dots.
+_REST_OF_DOMAIN = re.compile(r"(?:(?<=[)\]@])\s?[A-Za-z0-9-]+)?(?:(?:\.|\s?[(\[]dot[)\]]\s?| dot )[A-Za-z0-9-]+)*", re.IGNORECASE)
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -117,6 +121,16 @@ def _cut_inside(text: str, start: int, end: int) -> bool:
     return text[start].isdigit() and text[max(0, start - 1) : start].isalnum() or text[end - 1].isdigit() and text[end : end + 1].isalnum()
 
 
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span of an address, up to the ends of the words it begins and ends in: names may be longer than
+    what the tagger reads before an at sign."""
+    while start > 0 and text[start] in _LOCAL and text[start - 1] in _LOCAL:
+        start -= 1
+    while end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return start, _REST_OF_DOMAIN.match(text, end).end()
+
+
 def tagged_spans(texts: Iterable[str], tagger: SpanTagger) -> Iterator[list[Span]]:
     """For each text the tagger's plausible spans, sorted; they do not overlap."""
     for text in texts:
@@ -127,7 +141,10 @@ def tagged_spans(texts: Iterable[str], tagger: SpanTagger) -> Iterator[list[Span
             for (at, low, high), tags in zip(part, tagger.tags(character_codes([text[w[0] : w[0] + WIDTH] for w in part]))):
                 for kind, start, end in spans_of(tags):
                     start, end = at + start, min(len(text), at + end)
-                    if low <= (start + end) // 2 < high and _plausible(kind, text[start:end]) and not _cut_inside(text, start, end):
+                    decides = low <= (start + end) // 2 < high
+                    if kind == 0 and decides:
+                        start, end = _whole_address(text, start, end)
+                    if decides and _plausible(kind, text[start:end]) and not _cut_inside(text, start, end):
                         found.append((start, kind, end))
         settled: list[Span] = []
         for span in sorted(found, key=lambda s: (s[0], -s[2])):
@@ -182,7 +199,10 @@ def training_set(samples: pd.DataFrame, seed: int = 7) -> tuple[np.ndarray, np.n
 
 
 def labelled_spans(docs: DataFrame, most: int = TRAINING_WINDOWS) -> pd.DataFrame:
-    """At most ``most`` of the patterns' distinct spans with the text around them, drawn by hash."""
+    """At most ``most`` of the patterns' distinct values, each with the text around one of its places, drawn by hash.
+
+    Values of more than ``LONGEST_LESSON`` characters would not fit a window and are not drawn.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,12 +210,17 @@ def labelled_spans(docs: DataFrame, most: int = TRAINING_WINDOWS) -> pd.DataFram
                 (text[max(0, start - CONTEXT) : start], kind, text[start:end], text[end : end + CONTEXT])
                 for text in batch["text"]
                 for start, kind, end in pattern_spans(text)
-                if end - start <= CONTEXT
+                if end - start <= LONGEST_LESSON
             ]
             yield pd.DataFrame(rows, columns=["before", "kind", "value", "after"]).drop_duplicates(["kind", "value"])
 
     spans = docs.where("text is not null").select("text").mapInPandas(cut, "before string, kind int, value string, after string")
-    return spans.orderBy(F.xxhash64("value", "before", "after"), "value", "before", "after").limit(most).toPandas()
+    place = F.min(F.struct("before", "after")).alias("place")
+    values = materialize(spans.groupBy("kind", "value").agg(place).withColumn("draw", F.pmod(F.xxhash64("value", "kind"), F.lit(1 << 30))))
+    # A limit on the draw leaves little more than ``most`` rows, so that tasks don't each send as many.
+    share = min(1.0, (most + 8 * most**0.5) / max(1, values.count()))
+    drawn = values.where(F.col("draw") <= int(share * (1 << 30))).orderBy("draw", "value", "kind").limit(most)
+    return drawn.select("place.before", "kind", "value", "place.after").toPandas()
 
 
 def train_tagger(samples: pd.DataFrame) -> SpanTagger | None:

@@ -34,7 +34,9 @@ ROWS_PER_CHECKPOINT = 256
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
 
-STAGED_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, ids binary"
+STAGED_SCHEMA = "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, ids binary, found array<int>, counts array<long>"
+# Characters of texts that are tokenized together.
+TEXTS_AT_ONCE = 1 << 18
 BLOCK_SCHEMA = (
     "part int, block int, doc_ids array<long>, lengths array<int>, n_tokens long, lanes int, code binary, "
     "checkpoints array<struct<row:int,word:int,states:binary,crc32:long>>"
@@ -118,7 +120,8 @@ def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 def _staged_blocks(docs: DataFrame, tokenizer_file: bytes) -> DataFrame:
-    """Uncompressed blocks: documents in order, tokenized, with the end id after each."""
+    """Uncompressed blocks: documents in order, tokenized, with the end id after each; and the distinct
+    ids ``found`` in each block with their ``counts``."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_file)
 
     def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,13 +130,20 @@ def _staged_blocks(docs: DataFrame, tokenizer_file: bytes) -> DataFrame:
 
         def packed() -> pd.DataFrame:
             ids = np.concatenate(pieces)
-            row = (part, block, doc_ids, [len(p) for p in pieces], len(ids), ids.tobytes())
-            return pd.DataFrame([row], columns=["part", "block", "doc_ids", "lengths", "n_tokens", "ids"])
+            counts = np.bincount(ids)
+            found = np.flatnonzero(counts)
+            row = (part, block, doc_ids, [len(p) for p in pieces], len(ids), ids.tobytes(), found, counts[found])
+            return pd.DataFrame([row], columns=["part", "block", "doc_ids", "lengths", "n_tokens", "ids", "found", "counts"])
+
+        def encoded(texts: pd.Series) -> Iterator[np.ndarray]:
+            chunk = np.cumsum(texts.str.len()) // TEXTS_AT_ONCE
+            for _, own in texts.groupby(chunk, sort=False):
+                yield from tokenizer.encode_all(own.tolist())
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, ids in zip(batch["doc_id"], encoded(batch["text"])):
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
-                pieces.append(np.concatenate([tokenizer.encode(text), end]))
+                pieces.append(np.concatenate([ids, end]))
                 size += len(pieces[-1])
                 if size >= BLOCK_TOKENS:
                     yield packed()
@@ -147,18 +157,6 @@ def _staged_blocks(docs: DataFrame, tokenizer_file: bytes) -> DataFrame:
     return ordered.mapInPandas(tokenize, STAGED_SCHEMA)
 
 
-def _count_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            own = np.bincount(np.frombuffer(ids, "<u4"))
-            if len(own) > len(counts):
-                counts, own = own, counts
-            counts[: len(own)] += own
-    found = np.flatnonzero(counts)
-    yield pd.DataFrame({"id": found, "n": counts[found]})
-
-
 def write_token_file(docs: DataFrame, tokenizer_file: bytes, folder: str, staging: str) -> None:
     """Encode the whole texts of ``docs`` and write them to ``folder``, a new folder.
 
@@ -169,7 +167,8 @@ def write_token_file(docs: DataFrame, tokenizer_file: bytes, folder: str, stagin
     spark = docs.sparkSession
     _staged_blocks(docs, tokenizer_file).write.option("compression", "zstd").parquet(staging)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    counts = staged.select("ids").mapInPandas(_count_ids, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("id").toPandas()
+    per_block = staged.select(F.inline(F.arrays_zip(F.col("found").alias("id"), F.col("counts").alias("n"))))
+    counts = per_block.groupBy(F.col("id").cast("long").alias("id")).agg(F.sum("n").alias("n")).orderBy("id").toPandas()
     if len(counts):
         counts["frequency"] = scaled_frequencies(counts["n"].to_numpy())
     else:
@@ -186,7 +185,7 @@ def write_token_file(docs: DataFrame, tokenizer_file: bytes, folder: str, stagin
                 out = (row.part, row.block, row.doc_ids, row.lengths, row.n_tokens, lanes, code, marks)
                 yield pd.DataFrame([out], columns=["part", "block", "doc_ids", "lengths", "n_tokens", "lanes", "code", "checkpoints"])
 
-    staged.mapInPandas(compress, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
+    staged.drop("found", "counts").mapInPandas(compress, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{folder}/blocks")
 
 
 def _read(spark: SparkSession, folder: str, schema: str, row_of: Callable[[np.ndarray], tuple]) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from claimspark.llm.line_dedup import remove_repeated_lines
 
 from .conftest import prose
@@ -39,3 +41,18 @@ def test_passages_on_one_or_two_lines_go(docs_of):
         (5, "short text"), (6, "short text"), (7, "short text, but another"),
     ]))
     assert [found[i][0] for i in (2, 4, 5, 6, 7)] == ["Other start. \nlast", "c\nd", "short text", "", "short text, but another"]
+
+
+def test_equals_a_plain_search_for_repeated_runs(docs_of):
+    """Texts of short lines against a loop over all runs of three lines, in order of ``doc_id``."""
+    draw = random.Random(2)
+    rows = [(i, "\n".join(draw.choice("abcdef") for _ in range(draw.randint(3, 14)))) for i in range(60)]
+    seen, want = {}, {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for k in range(len(lines) - 2):
+            first = seen.setdefault(tuple(lines[k : k + 3]), (i, k))
+            if first[0] != i or k > first[1] + 2:
+                gone.update(range(k, k + 3))
+        want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    assert {i: text for i, (text, _) in cleaned(docs_of(rows)).items()} == want

@@ -52,6 +52,12 @@ def test_odd_keys_and_empty_table(docs_of):
     assert near_duplicate_groups(docs_of([])).count() == 0
 
 
+def test_a_text_stays_if_only_its_id_is_shared(docs_of):
+    shared, own = prose(5, 60), prose(6, 60)
+    rows = keep_one_per_group(docs_of([(1, shared), (5, shared), (5, own)])).collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == [(1, shared), (5, own)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(90, 91), (91, 90), (5, 5)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}

@@ -65,3 +65,18 @@ def test_tagger_finds_unseen_forms_and_operator_keeps_rows(docs_of, odd_texts):
 def test_no_labels_and_empty_table(docs_of):
     assert p.train_tagger(p.labelled_spans(docs_of([(1, "nothing"), (2, None)]))) is None
     assert p.find_personal_data(docs_of([]), None).count() == 0
+
+
+def test_long_names_are_not_cut(docs_of):
+    tagger = p.train_tagger(samples(0, 800))
+    for address in ("christopher.montgomery-featherstone (at) mail.example", "christopher.montgomery-featherstone (at) mail (dot) example"):
+        text = f"please write to {address} soon. Thanks"
+        rows = p.find_personal_data(docs_of([(1, text)]), tagger).collect()
+        assert [text[s.start : s.end] for s in rows[0].spans] == [address]
+
+
+def test_values_in_many_documents_are_learned_once(docs_of):
+    docs = docs_of([(i, f"{prose(i, 5)} sales@shop.example {prose(i + 1, 5)} u{i % 7}@mail.example") for i in range(200)])
+    found = p.labelled_spans(docs, most=5)
+    assert len(found) == 5 and found["value"].nunique() == 5
+    assert len(p.labelled_spans(docs)) == 8
