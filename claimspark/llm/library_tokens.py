@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -63,20 +63,16 @@ class LibraryTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as little-endian 32-bit integers."""
-        return self.encode_all([text])[0]
-
-    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. New words of all texts are learned together, so pass many, but not all at once."""
         if not self.drops_spaces:
-            return [self._whole(text) for text in texts]
-        pieces = [text.replace("\n", " ").split(" ") for text in texts]
-        fresh = set(chain.from_iterable(pieces)).difference(self._words)
+            return self._whole(text)
+        pieces = text.replace("\n", " ").split(" ")
+        fresh = set(pieces).difference(self._words)
         if fresh:
             if len(self._words) + len(fresh) > MAX_WORDS:
                 self._words.clear()
-                fresh = set(chain.from_iterable(pieces))
+                fresh = set(pieces)
             self._learn(fresh)
-        return [np.frombuffer(b"".join(map(self._words.__getitem__, own)), "<u4") for own in pieces]
+        return np.frombuffer(b"".join(map(self._words.__getitem__, pieces)), "<u4")
 
 
 @lru_cache(maxsize=2)

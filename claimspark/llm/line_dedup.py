@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.expressions import let
-from claimspark.settings import new_workspace
 
 WINDOW = 3
 # A line of more words than this is a passage of its own.
 LONG_LINE_WORDS = 50
+# Tasks over which the places of one passage are spread; at most 31.
+SALTS = 16
 
 
 def _units(text: Column) -> Column:
@@ -100,24 +101,28 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     columns = [c for c in docs.columns if c != "removed_windows"]
     rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
-    # Written once, as they are grouped first and then joined with what the groups show.
-    spark, folder = docs.sparkSession, f"{new_workspace(docs.sparkSession, 'line-windows')}/windows"
-    found = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.inline(_windows(F.col("text"))))
-    found.write.parquet(folder)
-    windows = spark.read.schema(found.schema).parquet(folder)
+    # Windows are dealt out once, by hash and a part of the id, and both grouped and joined where they then lie.
+    # A passage that very many documents share is so spread over ``SALTS`` tasks.
+    windows = (
+        docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.inline(_windows(F.col("text"))))
+        .withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS)))
+        .repartition("hash", "salt")
+    )
     place = F.struct("id", "digest", "first", "last")
     # A run that overlaps its own first occurrence is a part of that, not a later one.
     within_origin = F.struct("id", "digest").eqNullSafe(F.struct("origin.id", "origin.digest")) & (F.col("first") <= F.col("origin.last"))
     # A passage is repeated if its places differ; their hashes tell, and take less room than the places.
     named = F.xxhash64("id", "digest", "first", "last")
     repeated = (
-        windows.groupBy("hash")
+        windows.groupBy("hash", "salt")
         .agg(F.min(place).alias("origin"), F.min(named).alias("low"), F.max(named).alias("high"))
+        .groupBy("hash")
+        .agg(F.min("origin").alias("origin"), F.min("low").alias("low"), F.max("high").alias("high"), F.bit_or(F.expr("shiftleft(1, salt)")).alias("salts"))
         .where("low <> high")
-        .drop("low", "high")
+        .select("hash", "origin", F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)")).alias("salt"))
     )
     spans = (
-        windows.join(repeated, "hash")
+        windows.join(repeated, ["hash", "salt"])
         .where(~within_origin)
         .groupBy("id", "digest")
         .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
