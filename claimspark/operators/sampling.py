@@ -1,11 +1,10 @@
 """Stratum counts, proportional quotas and exact stratified sampling without replacement.
 
-Sampling is exact: each stratum gets exactly ``min(quota, pool size)`` rows, chosen as the rows
-with the smallest seeded hash. To stay distributed when one stratum holds a large share of the
-pool, a row first survives only if its hash falls below a per-stratum threshold set a little
-above ``quota / pool size``; only the survivors (about ``quota`` rows per stratum) are ranked in
-a window. A stratum that by chance keeps fewer survivors than it needs is ranked again over its
-whole pool, so the result never depends on the threshold.
+Sampling is exact: each stratum gets exactly ``min(quota, pool size)`` rows, chosen as the rows with the
+smallest seeded hash. No pool is ranked or sorted. Rows are reduced to a digest and a number of repeats,
+a histogram of their hashes shows in which narrow range of hashes a stratum's quota is reached, and only
+the few rows in that range are put in order. Whole rows are read again for the chosen digests alone. So a
+stratum that holds most of the pool, or a row repeated many times, is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Safety margin of the survivor threshold, in standard deviations of the survivor count.
-_MARGIN_SIGMAS = 8.0
-_MARGIN_ROWS = 16.0
 _UNIT = float(2 ** 53)
+# Ranges of hash values in a stratum's histogram: what is put in order is about the pool over this.
+_RANGES = 1 << 12
 
 
 def uniform_hash(seed: int, cols: list[str | Column]) -> Column:
@@ -53,45 +51,47 @@ def allocate_quotas(counts: DataFrame, group_cols: list[str], n_col: str, budget
     return counts.withColumn(name, quota)
 
 
+def row_copies(pool: DataFrame, strata: list[str], seed: int, hash_cols: list[str] | None = None) -> DataFrame:
+    """The rows of ``pool`` in short: ``strata``, a ``digest`` and a random number ``u`` that differs between
+    identical rows, of which only the number crosses the network."""
+    columns = hash_cols or [c for c in pool.columns if c not in strata]
+    counted = pool.groupBy(*strata, row_digest(columns).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+    numbered = counted.select(*strata, "digest", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return numbered.select(*strata, "digest", uniform_hash(seed, [*strata, "digest", "copy"]).alias("u"))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """128 bits that stand for the values of ``columns``."""
+    return F.struct(F.xxhash64(F.lit(1), *columns).alias("a"), F.xxhash64(F.lit(2), *columns).alias("b"))
+
+
 def sample_exact(pool: DataFrame, strata: list[str], quotas: DataFrame, quota_col: str, seed: int,
                  hash_cols: list[str] | None = None) -> DataFrame:
     """From each stratum's pool rows draw exactly ``min(quota, pool size)`` rows without replacement.
 
-    ``quotas`` holds one row per stratum (the ``strata`` columns and ``quota_col``); strata
-    without a quota draw nothing. Rows are ranked by a hash of the seed, the stratum and
-    ``hash_cols`` (all pool columns by default), so equal seed and input give equal output.
-    Identical pool rows are separate draws. The result has the pool's columns.
+    ``quotas`` holds one row per stratum (the ``strata`` columns and ``quota_col``); strata without a quota
+    draw nothing. Rows are drawn by a hash of the seed, the stratum and ``hash_cols`` (all pool columns by
+    default), so equal seed and input give equal output. Identical pool rows are separate draws. The
+    result has the pool's columns.
     """
     columns = pool.columns
-    hash_cols = hash_cols or [c for c in columns if c not in strata]
-    ranked_input = pool.withColumns({
-        "__u": uniform_hash(seed, strata + hash_cols),
-        "__u2": uniform_hash(seed + 7919, strata + hash_cols),
-    })
-    sizes = pool.groupBy(*strata).agg(F.count(F.lit(1)).alias("__n"))
-    plan = (sizes.join(quotas.select(*strata, F.col(quota_col).alias("__q")), strata, "inner")
-            .withColumn("__take", F.least(F.col("__q"), F.col("__n")))
-            .where(F.col("__take") > 0))
-    expected = F.col("__take").cast("double")
-    plan = plan.withColumn(
-        "__t",
-        F.least(F.lit(1.0), (expected + F.lit(_MARGIN_SIGMAS) * F.sqrt(expected) + F.lit(_MARGIN_ROWS))
-                / F.col("__n").cast("double")))
-    order = Window.partitionBy(*strata).orderBy("__u", "__u2")
-
-    candidates = (ranked_input.join(plan.select(*strata, "__t", "__take"), strata, "inner")
-                  .where(F.col("__u") < F.col("__t")))
-    counted = candidates.groupBy(*strata, "__take").agg(F.count(F.lit(1)).alias("__kept"))
-    short = counted.where(F.col("__kept") < F.col("__take")).select(*strata)
-    # Strata with no survivor at all do not appear in ``counted``; they are short too.
-    missing = plan.select(*strata).join(counted.select(*strata), strata, "left_anti")
-    short = short.unionByName(missing)
-
-    quick = (candidates.join(short, strata, "left_anti")
-             .withColumn("__rank", F.row_number().over(order))
-             .where(F.col("__rank") <= F.col("__take")))
-    redo = (ranked_input.join(short, strata, "left_semi")
-            .join(plan.select(*strata, "__take"), strata, "inner")
-            .withColumn("__rank", F.row_number().over(order))
-            .where(F.col("__rank") <= F.col("__take")))
-    return quick.select(*columns).unionByName(redo.select(*columns))
+    digest = row_digest(hash_cols or [c for c in columns if c not in strata])
+    wanted = quotas.select(*strata, F.col(quota_col).alias("quota")).where("quota > 0")
+    copies = row_copies(pool.join(wanted.select(*strata), strata, "left_semi"), strata, seed, hash_cols)
+    copies = copies.withColumn("range", F.floor(F.col("u") * _RANGES))
+    so_far = Window.partitionBy(*strata).orderBy("range")
+    # One row per stratum and range: those filled from a stratum's quota, the last of them perhaps in part.
+    filled = (copies.groupBy(*strata, "range").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.sum("n").over(so_far) - F.col("n"))
+              .join(wanted, strata)
+              .where("before < quota")
+              .select(*strata, "range", F.expr("quota - before").alias("room"), F.expr("n > quota - before").alias("partial")))
+    found = copies.join(filled, [*strata, "range"])
+    in_order = Window.partitionBy(*strata).orderBy("u", "digest")
+    last = found.where("partial").withColumn("place", F.row_number().over(in_order)).where("place <= room")
+    drawn = (found.where("not partial").select(*strata, "digest").union(last.select(*strata, "digest"))
+             .groupBy(*strata, "digest").agg(F.count(F.lit(1)).alias("times")))
+    # Identical rows are the same row so many times.
+    whole = (pool.withColumn("digest", digest).join(drawn, [*strata, "digest"])
+             .groupBy(*strata, "digest", "times").agg(F.first(F.struct(*[F.col(c) for c in columns])).alias("row")))
+    return whole.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("time")).select("row.*")

@@ -123,12 +123,15 @@ def claim_feature_snapshot(tables: ClaimTables) -> DataFrame:
     return claim_features(tables, tables.claim_master.select(KEY), "alarm")
 
 
-def common_training_claims(tables: ClaimTables, cutoff: str | _dt.date = TRAINING_CUTOFF) -> DataFrame:
-    """New training claims that survive cleaning in master, care, final and reconciled part rulings."""
+def common_training_claims(tables: ClaimTables, cutoff: str | _dt.date = TRAINING_CUTOFF, new: DataFrame | None = None) -> DataFrame:
+    """New training claims that survive cleaning in master, care, final and reconciled part rulings.
+
+    ``new`` names the claims to start from; without it, those first ruled on after ``cutoff``.
+    """
     finals = cleaning.clean_final_rulings(tables.final_rulings, tables.grade_codes)
     parts = cleaning.reconcile_part_labels(
         cleaning.clean_part_rulings(tables.part_rulings, tables.grade_codes), finals)
-    new = cleaning.new_training_claims(tables.final_rulings, cutoff)
+    new = cleaning.new_training_claims(tables.final_rulings, cutoff) if new is None else new
     return cleaning.common_keys([
         new,
         cleaning.clean_claim_master(tables.claim_master),
@@ -147,14 +150,6 @@ def claim_features_training(tables: ClaimTables, cutoff: str | _dt.date = TRAINI
 
 # Entry points over a folder of tables -------------------------------------------------------
 
-def run_claim_features_grading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return claim_features_grading(ClaimTables(spark, tables_dir))
-
-
-def run_claim_features_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return claim_features_alarm(ClaimTables(spark, tables_dir))
-
-
 def run_claim_features_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claim_features_training(ClaimTables(spark, tables_dir))
 

@@ -6,6 +6,8 @@ import pytest
 
 from claimspark.plans import features as fx
 from claimspark.plans import features_sql as sql
+from claimspark.plans import jobs
+from claimspark.sources.tables import ClaimTables
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -23,8 +25,8 @@ CASES = {
     "common_training_claims": (fx.run_common_training_claims, sql.COMMON_TRAINING_CLAIMS_SQL),
     "diagnosis_lists": (fx.run_diagnosis_lists, sql.DIAGNOSIS_LISTS_SQL),
     "treatment_lists": (fx.run_treatment_lists, sql.TREATMENT_LISTS_SQL),
-    "claim_features_grading": (fx.run_claim_features_grading, sql.CLAIM_FEATURES_GRADING_SQL),
-    "claim_features_alarm": (fx.run_claim_features_alarm, sql.CLAIM_FEATURES_ALARM_SQL),
+    "claim_features_grading": (jobs.run_claim_features_grading, sql.CLAIM_FEATURES_GRADING_SQL),
+    "claim_features_alarm": (jobs.run_claim_features_alarm, sql.CLAIM_FEATURES_ALARM_SQL),
     "claim_feature_snapshot": (fx.run_claim_feature_snapshot, sql.CLAIM_FEATURE_SNAPSHOT_SQL),
     "claim_features_training": (fx.run_claim_features_training, sql.CLAIM_FEATURES_TRAINING_SQL),
 }
@@ -43,6 +45,6 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 
 def test_feature_plan_has_no_python_or_cartesian_step(spark, sf_mid):
-    plan = fx.run_claim_features_grading(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    plan = fx.claim_features_grading(ClaimTables(spark, sf_mid))._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from claimspark import schemas
 from claimspark.plans import training as tr
+from claimspark.plans import training_loads
 from claimspark.plans import training_sql as sql
 from tests.conftest import assert_same_rows
 
 CASES = {
     "pivot_part_grades": (tr.run_pivot_part_grades, sql.PIVOT_PART_GRADES_SQL),
-    "training_gate_set": (tr.run_training_gate_set, sql.TRAINING_GATE_SET_SQL),
+    "training_gate_set": (training_loads.run_training_gate_set, sql.TRAINING_GATE_SET_SQL),
     "negatives_per_site": (tr.run_negatives_per_site, sql.NEGATIVES_PER_SITE_SQL),
     "part_sample_budget": (tr.run_part_sample_budget, sql.PART_SAMPLE_BUDGET_SQL),
     "site_quotas": (tr.run_site_quotas, sql.SITE_QUOTAS_SQL),
