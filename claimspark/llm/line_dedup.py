@@ -106,19 +106,19 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     windows = (
         docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.inline(_windows(F.col("text"))))
         .withColumn("salt", F.pmod(F.hash("id"), F.lit(SALTS)))
+        # A join would add this to its own copy of the plan, and the windows would then be made twice.
+        .where("hash is not null and salt is not null")
         .repartition("hash", "salt")
     )
     place = F.struct("id", "digest", "first", "last")
     # A run that overlaps its own first occurrence is a part of that, not a later one.
     within_origin = F.struct("id", "digest").eqNullSafe(F.struct("origin.id", "origin.digest")) & (F.col("first") <= F.col("origin.last"))
-    # A passage is repeated if its places differ; their hashes tell, and take less room than the places.
-    named = F.xxhash64("id", "digest", "first", "last")
     repeated = (
         windows.groupBy("hash", "salt")
-        .agg(F.min(place).alias("origin"), F.min(named).alias("low"), F.max(named).alias("high"))
+        .agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
         .groupBy("hash")
-        .agg(F.min("origin").alias("origin"), F.min("low").alias("low"), F.max("high").alias("high"), F.bit_or(F.expr("shiftleft(1, salt)")).alias("salts"))
-        .where("low <> high")
+        .agg(F.min("origin").alias("origin"), F.max("latest").alias("latest"), F.bit_or(F.expr("shiftleft(1, salt)")).alias("salts"))
+        .where("not (origin <=> latest)")
         .select("hash", "origin", F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)")).alias("salt"))
     )
     spans = (
