@@ -75,6 +75,15 @@ def _joined(values: Column, null_token: bool) -> Column:
     return F.when(F.size(values) > 0, text)
 
 
+def distinct_diagnoses(diagnoses_clean: DataFrame) -> DataFrame:
+    """The columns that diagnosis lists are made of, each combination once per claim.
+
+    Rows are dealt out by all their values, so a claim that holds a large share of the table is spread over all
+    tasks, and only its distinct rows take part in what follows.
+    """
+    return diagnoses_clean.select(KEY, "sangbyeong_fg", *schemas.DIAGNOSIS_LIST_COLUMNS).distinct()
+
+
 def diagnosis_lists(diagnoses_clean: DataFrame) -> DataFrame:
     """Per claim, ordered distinct diagnosis lists over all and over main diagnoses.
 

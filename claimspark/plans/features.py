@@ -62,25 +62,30 @@ def training_claim_rows(master: DataFrame, care: DataFrame) -> DataFrame:
 
 
 def attach_claim_lists(rows: DataFrame, diagnoses: DataFrame, surgeries: DataFrame, exams: DataFrame,
-                       braces: DataFrame, cohort: DataFrame, profile: str) -> DataFrame:
-    """Left-attach diagnosis and treatment lists; claims without diagnoses get a count of 0."""
-    diag = aggregates.diagnosis_lists(cleaning.clean_diagnoses(restrict_to_cohort(diagnoses, cohort)))
-    treat = aggregates.treatment_lists(
-        restrict_to_cohort(surgeries, cohort), restrict_to_cohort(exams, cohort),
-        restrict_to_cohort(braces, cohort), profile)
+                       braces: DataFrame, cohort: DataFrame | None, profile: str) -> DataFrame:
+    """Left-attach diagnosis and treatment lists; claims without diagnoses get a count of 0.
+
+    Diagnoses are made distinct before they meet the cohort: a join on the claim would bring all rows of a
+    claim that is entered again and again to one task. Where the cohort is small enough to be sent to every
+    task, Spark applies it first. Without a ``cohort`` all claims take part.
+    """
+    of_cohort = lambda df: df if cohort is None else restrict_to_cohort(df, cohort)
+    diag = aggregates.diagnosis_lists(of_cohort(aggregates.distinct_diagnoses(cleaning.clean_diagnoses(diagnoses))))
+    treat = aggregates.treatment_lists(of_cohort(surgeries), of_cohort(exams), of_cohort(braces), profile)
     out = rows.join(diag, KEY, "left").join(treat, KEY, "left")
     return out.withColumn("sangbyeong_nunique", F.coalesce(F.col("sangbyeong_nunique"), F.lit(0)))
 
 
-def claim_features(tables: ClaimTables, cohort: DataFrame, profile: str,
+def claim_features(tables: ClaimTables, cohort: DataFrame | None, profile: str,
                    opinions: DataFrame | None = None, extra: list[str] | None = None) -> DataFrame:
-    """Feature rows for the claims of ``cohort`` in one profile.
+    """Feature rows for the claims of ``cohort`` (all without one) in one profile.
 
     ``opinions`` (already restricted to the wanted rows) joins the opinion columns when given.
     ``extra`` names opinion columns to carry along after the features, such as the change date.
     """
-    master = restrict_to_cohort(tables.claim_master, cohort)
-    care = restrict_to_cohort(tables.care_records, cohort)
+    master, care = tables.claim_master, tables.care_records
+    if cohort is not None:
+        master, care = restrict_to_cohort(master, cohort), restrict_to_cohort(care, cohort)
     if profile == "training":
         rows = training_claim_rows(master, care)
         treatment_profile = "training"
@@ -89,7 +94,8 @@ def claim_features(tables: ClaimTables, cohort: DataFrame, profile: str,
         treatment_profile = "scoring"
     columns = list(schemas.FEATURE_COLUMNS)
     if opinions is not None:
-        rows = rows.join(opinion_columns(restrict_to_cohort(opinions, cohort)), KEY, "inner")
+        opinions = opinions if cohort is None else restrict_to_cohort(opinions, cohort)
+        rows = rows.join(opinion_columns(opinions), KEY, "inner")
         columns = list(schemas.FEATURE_COLUMNS_WITH_OPINION)
     out = attach_claim_lists(rows, tables.diagnoses, tables.surgeries, tables.exams, tables.braces,
                              cohort, treatment_profile)
@@ -120,7 +126,7 @@ def claim_features_alarm(tables: ClaimTables, day: str | _dt.date = ALARM_DAY) -
 
 def claim_feature_snapshot(tables: ClaimTables) -> DataFrame:
     """Scoring-profile feature rows for every claim in the master (for backfills and ad-hoc scoring)."""
-    return claim_features(tables, tables.claim_master.select(KEY), "alarm")
+    return claim_features(tables, None, "alarm")
 
 
 def common_training_claims(tables: ClaimTables, cutoff: str | _dt.date = TRAINING_CUTOFF, new: DataFrame | None = None) -> DataFrame:
@@ -160,7 +166,7 @@ def run_claim_feature_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_diagnosis_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ClaimTables(spark, tables_dir)
-    return aggregates.diagnosis_lists(cleaning.clean_diagnoses(t.diagnoses))
+    return aggregates.diagnosis_lists(aggregates.distinct_diagnoses(cleaning.clean_diagnoses(t.diagnoses)))
 
 
 def run_treatment_lists(spark: SparkSession, tables_dir: str, profile: str = "scoring") -> DataFrame:

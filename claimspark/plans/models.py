@@ -4,7 +4,7 @@ The gate model predicts whether a claim ends in a disability grade at all (``Y``
 spine, arm and leg models predict the part grade. Each model trains on its training set with a
 seeded hold-out of about a fifth of the claims (chosen by a hash of the claim number, so no
 claim is on both sides), is saved with its label order below the shared folder, and is loaded
-back from there for scoring. The alarm job's part models leave out the opinion columns, since
+back from there for scoring. The alarm job's part models learn from the length of care alone, since
 alarm rows have no physician opinion.
 """
 
@@ -32,6 +32,10 @@ MODEL_NAMES = {"gate": None, "spine": "8", "arm": "9", "leg": "10"}
 # L2 strength of the logistic regressions, chosen on a validation part of the training side.
 GATE_REG_PARAM = 0.01
 PART_REG_PARAM = 0.002
+# What the alarm job's part models learn from. Without an opinion, the length of care is what tells severe
+# grades from light ones; the codes of so few graded claims would only drown it.
+ALARM_PART_FEATURES = ("yoyang_ilsu",)
+ALARM_REG_PARAM = 0.0005
 
 
 def gate_spec() -> ml.ModelSpec:
@@ -40,11 +44,11 @@ def gate_spec() -> ml.ModelSpec:
 
 
 def part_spec(part: str, alarm: bool = False) -> ml.ModelSpec:
-    columns = [c for c in schemas.part_feature_columns(part) if c != KEY]
+    name, label = schemas.PART_NAMES[part], schemas.part_label(part)
     if alarm:
-        columns = [c for c in columns if c not in schemas.OPINION_COLUMNS]
-    name = schemas.PART_NAMES[part] + ("_alarm" if alarm else "")
-    return ml.ModelSpec(name, tuple(columns), schemas.part_label(part), reg_param=PART_REG_PARAM)
+        return ml.ModelSpec(f"{name}_alarm", ALARM_PART_FEATURES, label, reg_param=ALARM_REG_PARAM)
+    columns = [c for c in schemas.part_feature_columns(part) if c != KEY]
+    return ml.ModelSpec(name, tuple(columns), label, reg_param=PART_REG_PARAM)
 
 
 def is_held_out(seed: int = DEFAULT_SEED, share: float = HOLDOUT_SHARE):

@@ -48,3 +48,23 @@ def test_feature_plan_has_no_python_or_cartesian_step(spark, sf_mid):
     plan = fx.claim_features_grading(ClaimTables(spark, sf_mid))._jdf.queryExecution().executedPlan().toString()
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
+
+
+def test_diagnoses_are_distinct_before_they_meet_the_cohort(spark, sf_mid):
+    """With no side small enough to broadcast, a claim with very many rows must not be joined row by row."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fx.claim_features_training(ClaimTables(spark, sf_mid))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.split("\n")
+    scan = next(i for i, line in enumerate(lines) if "Relation" in line and "bojeong_sangbyeong_cd" in line)
+    # Going up from the scan, the first step that moves rows is the one that makes them distinct.
+    depth, steps = lines[scan].index("Relation"), []
+    for line in reversed(lines[:scan]):
+        at = len(line) - len(line.lstrip(" :+-"))
+        if at < depth:
+            depth = at
+            steps.append(line.strip(" :+-").split(" ")[0])
+    assert next(s for s in steps if s in ("Aggregate", "Join")) == "Aggregate"

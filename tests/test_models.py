@@ -15,7 +15,7 @@ from claimspark.functions.grades import combine_grades
 from claimspark.plans import jobs, models
 from claimspark.sources.store import alarm_table, grading_table
 from claimspark.sources.tables import ClaimTables
-from tests.conftest import spark_rows
+from tests.conftest import data_root, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,13 @@ def test_held_out_accuracy_beats_the_majority_label(run, name):
     assert quality["accuracy"] > quality["majority_rate"]
 
 
+def test_alarm_part_models_beat_the_majority_label(spark):
+    """On the largest tables: the others hold some 20 graded claims a part to measure on."""
+    run = models.ModelRun(ClaimTables(spark, os.path.join(data_root(), "sf0.1")), root=tempfile.mkdtemp(prefix="models-"))
+    for r in models.evaluate_part_models(run, ("spine_alarm", "arm_alarm", "leg_alarm")).collect():
+        assert r["rows"] > 100 and r["accuracy"] > r["majority_rate"], r
+
+
 def test_saved_gate_model_reloads_and_predicts_the_same(run):
     first = {r["wonbu_no"]: (r["predicted"], round(r["probability"], 9)) for r in run.held_out("gate").collect()}
     reloaded = PipelineModel.load(f"{run.root}/gate")
