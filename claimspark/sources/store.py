@@ -132,6 +132,11 @@ class RunTable:
         a compaction with those known then."""
         return self._stored([p for p in self.pieces() if p.run_day and first <= p.run_day <= last]).select(*self.schema.names)
 
+    def claims_by_run(self, days: list[_dt.date]) -> DataFrame:
+        """The distinct claims that the runs of ``days`` hold, with their ``run_day``."""
+        wanted = set(days)
+        return self._stored([p for p in self.pieces() if p.run_day in wanted]).select(KEY, RUN_DAY).distinct()
+
     def read(self) -> DataFrame:
         """All rows, each with the latest predictions for its claim."""
         return self._merged().select(*self.schema.names)

@@ -3,19 +3,23 @@ label, class probabilities, the margin rule and the combined grade of the nightl
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from claimspark import schemas
 from claimspark.functions.grades import combine_grades
-from claimspark.plans import jobs, models
+from claimspark.plans import follow_up, jobs, models
 from claimspark.sources.store import alarm_table, grading_table
 from claimspark.sources.tables import ClaimTables
-from tests.conftest import data_root, spark_rows
+from claimspark.streaming import jobs as streaming_jobs
+from claimspark.streaming.micro_batches import read_arrivals
+from tests.conftest import data_root, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +94,64 @@ def test_an_empty_cohort_loads_no_model(spark, sf_small):
     table = grading_table(spark, tempfile.mkdtemp(prefix="predictions-"))
     assert jobs.grade_claims_nightly(models.ModelRun(ClaimTables(spark, sf_small), root=root), table, "1999-01-01").isEmpty()
     assert not os.listdir(root)
+
+
+def test_arriving_care_endings_are_screened_once_a_day(run, spark, sf_mid):
+    """Endings arrive in three files, the later ones repeating rows of the first; the stream stops in between."""
+    landing, space = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="alarms-")
+    endings = pq.read_table(os.path.join(sf_mid, "care_endings.parquet"))
+    third = endings.num_rows // 3
+    table = alarm_table(spark, space)
+
+    def arrive(name, first, last):
+        pq.write_table(endings.slice(first, last - first), os.path.join(landing, name))
+
+    def screen():
+        stream = read_arrivals(spark, landing, schemas.TABLE_SCHEMAS["care_endings"], files_per_batch=1)
+        return streaming_jobs.stream_alarm_screening(run, table, stream, f"{space}/checkpoint")
+
+    arrive("a.parquet", 0, third)
+    arrive("b.parquet", third // 2, 2 * third)
+    screen()
+    arrive("c.parquet", 0, endings.num_rows)
+    screened = screen()
+    want = duck_rows(sf_mid, """
+        SELECT m.wonbu_no, e.last_change_ilsi + INTERVAL 1 DAY
+        FROM claim_master m JOIN care_records c USING (wonbu_no)
+        JOIN (SELECT DISTINCT wonbu_no, last_change_ilsi FROM care_endings) e USING (wonbu_no)""")
+    got = spark_rows(screened.select(schemas.KEY, F.col("first_input_ilsi").cast("timestamp_ntz")))
+    assert want and got == want
+    nightly = jobs.screen_claims_alarm(run, alarm_table(spark, tempfile.mkdtemp(prefix="alarms-")))
+    assert spark_rows(screened.where(F.col("last_change_ilsi") == F.lit(jobs.features.AS_OF))) == spark_rows(nightly)
+    # A batch that comes again after a failure finds its rows and changes nothing.
+    before = table.pieces()
+    assert streaming_jobs.screen_arrived_endings(run, table, run.tables.care_endings) == 0 and table.pieces() == before
+
+
+def test_notices_go_to_claims_without_an_opinion_whose_care_ended_two_quarters_ago(run, sf_mid):
+    assert follow_up.quarter_before("2025-01-02") == (dt.date(2024, 7, 1), dt.date(2024, 9, 30))
+    assert follow_up.quarter_before("2025-12-31") == (dt.date(2025, 4, 1), dt.date(2025, 6, 30))
+    notices = follow_up.alarm_notice_list(run)
+    want = duck_rows(sf_mid, """
+        SELECT wonbu_no, max(last_change_ilsi) FROM care_endings
+        WHERE last_change_ilsi BETWEEN DATE '2024-07-01' AND DATE '2024-09-30'
+          AND wonbu_no NOT IN (SELECT wonbu_no FROM physician_opinions)
+          AND wonbu_no IN (SELECT wonbu_no FROM claim_master) AND wonbu_no IN (SELECT wonbu_no FROM care_records)
+        GROUP BY wonbu_no""")
+    assert want and spark_rows(notices.select(schemas.KEY, "care_ended_on")) == want
+    rows = jobs.features.claim_features(run.tables, notices.select(schemas.KEY), "alarm")
+    likely = jobs.screen_rows(run, rows).where("final_janghae_grade = 'Y'").select(schemas.KEY).distinct()
+    assert spark_rows(notices.where("likely_disabled = 'Y'").select(schemas.KEY)) == spark_rows(likely)
+    assert follow_up.alarm_notice_list(run, "1999-01-01").isEmpty()
+
+
+def test_only_claims_with_one_agreed_grade_skip_the_consultation(spark):
+    graded = spark.createDataFrame([
+        ("agreed", "12", "12"), ("agreed", "12", "12"), ("none", None, "00"), ("none", "00", "00"),
+        ("differs", "12", "00"), ("two opinions", "12", "12"), ("two opinions", "07", "12"), ("invalid", "99", "00"),
+    ], "wonbu_no string, janghae_grade string, final_janghae_grade string")
+    got = {r[0]: tuple(r)[1:] for r in follow_up.consultation_skip_list(graded).collect()}
+    assert got == {
+        "agreed": (["12"], ["12"], True), "none": (["00"], ["00"], True), "differs": (["12"], ["00"], False),
+        "two opinions": (["07", "12"], ["12"], False), "invalid": (["99"], ["00"], False),
+    }
