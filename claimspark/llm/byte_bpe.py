@@ -22,7 +22,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import pandas as pd
 import regex
@@ -41,6 +41,8 @@ MAX_PAIRS = 1_000_000
 MAX_WORDS = 800_000
 # Bytes of a word after which settled tokens are emitted, so that very long words need no more memory.
 EMIT_EVERY = 4096
+# Ids that a whole text's decoding takes from the stream in one step.
+DECODE_AT_ONCE = 4096
 
 
 class Transducer:
@@ -183,16 +185,18 @@ class Transducer:
             words[piece] = self._encode_piece(" " + piece)
         return [*self._encode_piece(first), *chain.from_iterable(map(words.__getitem__, pieces))]
 
-    def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text of a stream of ids, as far as its characters are complete after each id."""
+    def decode_stream(self, ids: Iterable[int], ids_at_once: int = 1) -> Iterator[str]:
+        """Text of a stream of ids, as far as its characters are complete after every ``ids_at_once`` ids."""
         utf8 = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            yield utf8.decode(self.bytes_of[token])
+        token_bytes = map(self.bytes_of.__getitem__, ids)
+        while run := b"".join(islice(token_bytes, ids_at_once)):
+            yield utf8.decode(run)
         yield utf8.decode(b"", True)
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """Text of ``ids``."""
+        return "".join(self.decode_stream(ids, DECODE_AT_ONCE))
+
 
 @lru_cache(maxsize=2)
 def _transducer(rank_file: bytes) -> Transducer:
@@ -213,7 +217,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
         bpe, rows = _transducer(shared.value), []
         for text in texts:
             ids = bpe.encode(text)
-            if bpe.decode_bytes(ids) != text.encode("utf-8", "replace"):
+            if bpe.decode(ids) != text:
                 raise ValueError("the vocabulary cannot express a text")
             rows.append(ids)
         return pd.Series(rows, dtype=object)
@@ -239,8 +243,8 @@ def digest_encodings(docs: DataFrame, rank_file: bytes) -> DataFrame:
             for text in batch["text"]:
                 ids = bpe.encode(text)
                 said = ",".join(map(decimal.__getitem__, ids)).encode()
-                decoded = bpe.decode_bytes(ids)
-                rows.append((len(ids), hashlib.sha256(said).hexdigest(), hashlib.sha256(decoded).hexdigest(), decoded == text.encode("utf-8", "replace")))
+                decoded = bpe.decode(ids)
+                rows.append((len(ids), hashlib.sha256(said).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), decoded == text))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "exact"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out

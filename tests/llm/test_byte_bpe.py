@@ -25,3 +25,6 @@ def test_stream_of_ids_decodes_across_characters(tokenizer_dir):
     parts = list(bpe.decode_stream(single))
     assert "".join(parts) == text
     assert "\ufffd" not in "".join(parts)
+    # Ids are taken in runs of a fixed length, which may end inside a character.
+    assert ["".join(bpe.decode_stream(single, n)) for n in (2, 3, 1000)] == [text] * 3 and bpe.decode(single) == text
+    assert bpe.decode([]) == ""
