@@ -25,8 +25,16 @@ def _units(text: Column) -> Column:
     return F.split(text, r"(?<=\n)|(?<=[.?!][ \t])(?=[^ \t\r\n])")
 
 
+def _filled_units(text: Column) -> Column:
+    """The same units but for an empty last one; reading them off is several times quicker than splitting."""
+    return F.regexp_extract_all(text, F.lit(r"(?=[\s\S])(?:[^\n.?!]+|[.?!](?![ \t][^ \t\r\n]))*+(?:\n|[.?!][ \t]|\z)"), F.lit(0))
+
+
 def _bare(text: Column) -> Column:
-    return F.trim(F.translate(text, "\t\r\n", "   "))
+    # Most units hold none of these, and a search for one character is quick.
+    for space in "\t\r\n":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.trim(text)
 
 
 def _windows(text: Column) -> Column:
@@ -35,7 +43,7 @@ def _windows(text: Column) -> Column:
     Blank lines are passed over: they neither make two runs differ nor form a run of their own.
     """
     units = F.filter(
-        F.transform(_units(text), lambda unit, i: F.struct(_bare(unit).alias("line"), i.alias("i"), unit.endswith("\n").alias("ends"))),
+        F.transform(_filled_units(text), lambda unit, i: F.struct(_bare(unit).alias("line"), i.alias("i"), unit.endswith("\n").alias("ends"))),
         lambda x: (x["line"] != "") | x["ends"],
     )
     span = lambda hashed, first, last: F.struct(hashed.alias("hash"), first.alias("first"), last.alias("last"))
@@ -62,7 +70,7 @@ def _windows(text: Column) -> Column:
                 # So many words need at least as many characters and spaces, which is quicker to see.
                 long = lambda line: (F.char_length(line) > 2 * LONG_LINE_WORDS) & (F.size(F.split(line, " +")) > LONG_LINE_WORDS)
                 whole = lambda x: span(F.xxhash64(F.lit("line"), F.array_join(x["line"], " ")), F.get(x, F.lit(0))["i"], F.element_at(x, -1)["i"])
-                return F.when(long(F.array_join(held["line"], " ")), let(held, whole))
+                return let(F.array_join(held["line"], " "), lambda line: F.when(long(line), let(held, whole)))
 
             return F.array_compact(F.transform(ends, line))
 

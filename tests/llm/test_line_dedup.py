@@ -1,6 +1,8 @@
 import random
 
-from claimspark.llm.line_dedup import remove_repeated_lines
+from pyspark.sql import functions as F
+
+from claimspark.llm.line_dedup import _filled_units, _units, remove_repeated_lines
 
 from .conftest import prose
 
@@ -56,3 +58,10 @@ def test_equals_a_plain_search_for_repeated_runs(docs_of):
                 gone.update(range(k, k + 3))
         want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
     assert {i: text for i, (text, _) in cleaned(docs_of(rows)).items()} == want
+
+
+def test_units_read_off_are_those_that_splitting_gives(spark, odd_texts):
+    texts = [*odd_texts, "a. b", "a.\tb\r\n c!  d? e.\n\n", "... . . x", "a. \n b", "!" * 100_000, ". " * 50_000, "x.\n y . z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    split = F.filter(_units(F.col("text")), lambda unit: unit != "")
+    assert rows.where(~split.eqNullSafe(_filled_units(F.col("text")))).isEmpty()
