@@ -121,16 +121,29 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("id", "digest", "first", "last")
     # A run that overlaps its own first occurrence is a part of that, not a later one.
     within_origin = F.struct("id", "digest").eqNullSafe(F.struct("origin.id", "origin.digest")) & (F.col("first") <= F.col("origin.last"))
+    salts = F.bit_or(F.expr("shiftleft(1, salt)")).alias("salts")
+    each_salt = F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)")).alias("salt")
+    # Most passages occur once. Only their hashes travel to be counted; places follow for the repeated ones.
+    # Parts of different salts hold different ids, so a passage with two parts has two places.
+    place_hash = F.xxhash64("id", "digest", "first", "last")
     repeated = (
         windows.groupBy("hash", "salt")
-        .agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
+        .agg((F.min(place_hash) != F.max(place_hash)).alias("several"))
         .groupBy("hash")
-        .agg(F.min("origin").alias("origin"), F.max("latest").alias("latest"), F.bit_or(F.expr("shiftleft(1, salt)")).alias("salts"))
-        .where("not (origin <=> latest)")
-        .select("hash", "origin", F.explode(F.expr(f"filter(sequence(0, {SALTS - 1}), s -> getbit(salts, s) = 1)")).alias("salt"))
+        .agg(F.bool_or("several").alias("several"), salts)
+        .where("several or bit_count(salts) > 1")
+        .select("hash", each_salt)
     )
-    spans = (
+    origins = (
         windows.join(repeated, ["hash", "salt"])
+        .groupBy("hash", "salt")
+        .agg(F.min(place).alias("origin"))
+        .groupBy("hash")
+        .agg(F.min("origin").alias("origin"), salts)
+        .select("hash", "origin", each_salt)
+    )
+    spans = (
+        windows.join(origins, ["hash", "salt"])
         .where(~within_origin)
         .groupBy("id", "digest")
         .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
