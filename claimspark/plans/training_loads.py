@@ -82,7 +82,7 @@ def load_claims(tables: ClaimTables, store: TrainingStore, claims: DataFrame, se
                 continue
             rows = inputs.gate_set if part is None else inputs.part_set(part)
             written = store.tables[name].append(rows.withColumns({c: F.col(LOAD_DAY) for c in DATES}))
-            own = store.tables[name].counts(written).select(F.col("run_day").alias(LOAD_DAY), F.lit(name).alias("training_table"), "rows", "claims")
+            own = store.tables[name].counts(written.pieces).select(F.col("run_day").alias(LOAD_DAY), F.lit(name).alias("training_table"), "rows", "claims")
             counts = counts.union(own)
         if only is None:
             store.taken.append(new.withColumns({c: F.col(LOAD_DAY) for c in DATES}))

@@ -17,7 +17,7 @@ import datetime as _dt
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -57,6 +57,13 @@ class Piece(NamedTuple):
     settled: bool
 
 
+class Written(NamedTuple):
+    """What one write added: its folders and how many rows they hold, counted while they were written."""
+
+    pieces: list[Piece]
+    rows: int
+
+
 class RunTable:
     """One stored table at ``path`` with a declared schema.
 
@@ -187,31 +194,35 @@ class RunTable:
         """A name for a write; later writes have greater names."""
         return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    def _write(self, rows: DataFrame, run_day: Column, settled: bool = False) -> list[Piece]:
-        """Write columns matched by name to the declared schema, missing ones as NULL; what was written."""
+    def _write(self, rows: DataFrame, run_day: Column, settled: bool = False) -> Written:
+        """Write columns matched by name to the declared schema, missing ones as NULL."""
         commit = self._new_commit()
         conformed = rows.select(*[
             (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema.fields
         ], run_day.alias(RUN_DAY)).withColumn(COMMIT, F.lit(commit))
-        conformed.hint("rebalance", F.col(RUN_DAY)).write.mode("append").partitionBy(RUN_DAY, COMMIT).parquet(self.rows_path)
+        # Counted behind the last exchange, where a task that runs again is counted once.
+        seen = Observation()
+        counted = conformed.hint("rebalance", F.col(RUN_DAY)).observe(seen, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("append").partitionBy(RUN_DAY, COMMIT).parquet(self.rows_path)
         days = [f.rsplit("/", 2)[1].split("=", 1)[1] for f in _matching(self.spark, f"{self.rows_path}/{RUN_DAY}=*/{COMMIT}={commit}")]
-        return [Piece(None if day == _NO_DAY else _dt.date.fromisoformat(day), commit, settled) for day in sorted(days)]
+        pieces = [Piece(None if day == _NO_DAY else _dt.date.fromisoformat(day), commit, settled) for day in sorted(days)]
+        return Written(pieces, seen.get.get("rows", 0) if pieces else 0)
 
     def counts(self, pieces: list[Piece]) -> DataFrame:
         """Per run day of ``pieces``, ``rows`` and distinct ``claims`` as stored; only the claim column is read."""
         return self._stored(pieces).groupBy(RUN_DAY).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(KEY).alias("claims"))
 
-    def append(self, rows: DataFrame, run_day: str = "first_input_ilsi") -> list[Piece]:
-        """Add rows to the runs of the days in column ``run_day``; what was written."""
+    def append(self, rows: DataFrame, run_day: str = "first_input_ilsi") -> Written:
+        """Add rows to the runs of the days in column ``run_day``."""
         self.create_if_missing()
         written = self._write(rows, F.col(run_day))
-        self._publish(self.pieces() + written)
+        self._publish(self.pieces() + written.pieces)
         return written
 
-    def replace_runs(self, rows: DataFrame, run_day: Column, first: _dt.date, last: _dt.date) -> list[Piece]:
+    def replace_runs(self, rows: DataFrame, run_day: Column, first: _dt.date, last: _dt.date) -> Written:
         """Store ``rows`` as the runs from ``first`` to ``last``; what these days held before goes, in one step."""
         written = self._write(rows, run_day)
-        self._publish([p for p in self.pieces() if not (p.run_day and first <= p.run_day <= last)] + written)
+        self._publish([p for p in self.pieces() if not (p.run_day and first <= p.run_day <= last)] + written.pieces)
         return written
 
     def last_commit(self) -> str:
@@ -247,7 +258,7 @@ class RunTable:
         pieces = self.pieces()
         if all(p.settled for p in pieces) and self._corrections(pieces) is None:
             return False
-        self._publish(self._write(self._merged(), F.col(RUN_DAY), settled=True))
+        self._publish(self._write(self._merged(), F.col(RUN_DAY), settled=True).pieces)
         return True
 
 

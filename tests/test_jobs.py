@@ -101,6 +101,23 @@ def _settled_and_newer(spark, name=None):
     return table, days
 
 
+def test_a_write_counts_its_rows_as_it_writes(spark):
+    table = _store(spark)
+    passes = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(f"c{i}", "00", days[i % 3], days[i % 3]) for i in range(100)], table.schema)
+    written = table.append(rows.mapInPandas(seen, table.schema))
+    assert written.rows == 100 == table.read().count() == passes.value and len(written.pieces) == 3
+    assert table.replace_runs(rows.limit(0), F.col("first_input_ilsi"), days[0], days[1]).rows == 0
+    assert table.replace_runs(rows.where("first_input_ilsi = DATE'2025-01-03'"), F.col("first_input_ilsi"), days[2], days[2]).rows == table.read().count() == 33
+
+
 def test_compaction_changes_files_but_no_rows(spark):
     table, days = _settled_and_newer(spark)
     before, old = spark_rows(table.read()), table.pieces()

@@ -4,6 +4,7 @@ label, class probabilities, the margin rule and the combined grade of the nightl
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import tempfile
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimspark import schemas
 from claimspark.functions.grades import combine_grades
+from claimspark.operators import models as ml
 from claimspark.plans import follow_up, jobs, models
 from claimspark.sources.store import alarm_table, grading_table
 from claimspark.sources.tables import ClaimTables
@@ -128,6 +130,51 @@ def test_arriving_care_endings_are_screened_once_a_day(run, spark, sf_mid):
     assert streaming_jobs.screen_arrived_endings(run, table, run.tables.care_endings) == 0 and table.pieces() == before
 
 
+def test_arriving_opinions_are_graded_like_the_nightly_runs(run, spark, sf_mid):
+    """Opinions arrive in three files, not in the order of their days; the stream stops before the last."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    space = streaming_jobs.StreamWorkspace(spark, "grading", tempfile.mkdtemp(prefix="grading-"))
+    opinions = pq.read_table(os.path.join(sf_mid, "physician_opinions.parquet"))
+    third = -(-opinions.num_rows // 3)
+
+    def grade(*files):
+        for k in files:
+            pq.write_table(opinions.slice(k * third, third), os.path.join(landing, f"{k}.parquet"))
+        stream = read_arrivals(spark, landing, schemas.TABLE_SCHEMAS["physician_opinions"], files_per_batch=1)
+        return streaming_jobs.score_incrementally(run, stream, space)
+
+    part = spark_rows(grade(0, 2))
+    got = spark_rows(grade(1))
+    assert part and not part - got
+    changed = [r[0] for r in run.tables.physician_opinions.select("last_change_ilsi").distinct().collect() if r[0]]
+    table = grading_table(spark, tempfile.mkdtemp(prefix="predictions-"))
+    next_day = dt.timedelta(days=1)
+    backfilled = jobs.backfill_grading_range(run, table, min(changed) + next_day, max(changed) + next_day)
+    assert got == spark_rows(backfilled)
+    nightly = jobs.grade_claims_nightly(run, grading_table(spark, tempfile.mkdtemp(prefix="predictions-")))
+    as_of = jobs.as_date(jobs.features.AS_OF)
+    assert spark_rows(nightly) == spark_rows(table.read_runs(as_of, as_of)) != {}
+
+
+def test_encoded_features_follow_the_roles_of_their_columns(spark):
+    rows = spark.createDataFrame([
+        (1, 40, "1", "S82, M54", "fell down", "12"), (2, 40, "1", "M54,S82", "down fell", "12"), (3, None, None, None, None, None),
+        (4, 40, "1", "S83", "fell down", "99"), (5, 40, "1", "", "", "12"),
+    ], "i int, age int, sex string, sangbyeong_cd string, jaehae_wonin string, janghae_grade string")
+    columns = ["age", "sex", "sangbyeong_cd", "jaehae_wonin", "janghae_grade"]
+    encoded = {r["i"]: r["features"].toArray() for r in ml.encoder(columns).fit(rows).transform(rows).collect()}
+    grades = slice(2, 2 + len(ml.GRADES))
+    codes = slice(grades.stop, grades.stop + ml.CODE_BUCKETS)
+    assert {len(v) for v in encoded.values()} == {codes.stop + ml.TEXT_BUCKETS}
+    assert encoded[1][0] == pytest.approx(math.log(41) / 5) and encoded[1][1] == 0 and list(encoded[3][:2]) == [0, 1]
+    assert [g for g, on in zip(ml.GRADES, encoded[1][grades]) if on] == ["12"] and not encoded[4][grades].any()
+    assert (encoded[1] == encoded[2]).all()  # the order of codes and words doesn't count
+    assert encoded[1][codes] @ encoded[1][codes] == pytest.approx(1)
+    # One shared value (the category) of three and of two.
+    assert encoded[1][codes] @ encoded[4][codes] == pytest.approx(1 / math.sqrt(3 * 2))
+    assert not encoded[5][codes.stop:].any()
+
+
 def test_notices_go_to_claims_without_an_opinion_whose_care_ended_two_quarters_ago(run, sf_mid):
     assert follow_up.quarter_before("2025-01-02") == (dt.date(2024, 7, 1), dt.date(2024, 9, 30))
     assert follow_up.quarter_before("2025-12-31") == (dt.date(2025, 4, 1), dt.date(2025, 6, 30))
