@@ -9,6 +9,7 @@ a shuffle of the pages; a large one is joined with the pages' tokens.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -75,6 +76,35 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(placed("h:", labels), placed("h:", pairs), placed("p:", words), placed("q:", keys)))
 
 
+def tokens_together(pages: DataFrame, least: int) -> DataFrame:
+    """``item`` and ``members``: tokens that occur on exactly the same ``pages`` (``page``, ``tokens``), named after
+    the first of them.
+
+    Tokens on fewer than ``least`` pages are left out, so the table is small however many pages there are.
+    """
+    own_pages = lambda seed: F.bit_xor(F.xxhash64("page", F.lit(seed)))
+    spread = pages.select("page", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("n"), own_pages(0).alias("x"), own_pages(1).alias("y")
+    )
+    same = spread.where(F.col("n") >= least).groupBy("n", "x", "y")
+    return same.agg(F.min("token").alias("item"), F.collect_list("token").alias("members")).select("item", "members")
+
+
+def _for_each_member(rules: DataFrame, together: DataFrame) -> DataFrame:
+    """``rules`` on items as rules on tokens: one for every choice of a member of each item."""
+    choices = (
+        rules.select("*", F.explode("tokens").alias("item"))
+        .join(together, "item")
+        .groupBy("tokens", "verdict", "confidence", "support")
+        .agg(F.collect_list("members").alias("choices"))
+    )
+    extended = lambda made, members: F.flatten(F.transform(made, lambda head: F.transform(members, lambda t: F.array_append(head, t))))
+    product = F.aggregate("choices", F.array(F.array().cast("array<string>")), extended)
+    return choices.select(F.explode(product).alias("own"), "verdict", "confidence", "support").select(
+        F.sort_array("own").alias("tokens"), "verdict", "confidence", "support"
+    )
+
+
 def mine_rules(
     urls: DataFrame,
     min_support: float = MIN_SUPPORT,
@@ -86,12 +116,27 @@ def mine_rules(
     Columns: ``tokens``, ``verdict``, ``confidence``, ``support``. A rule with no higher confidence than
     a rule on all but one of its tokens is left out: it would never win, since shorter rules come first
     on equal confidence. Too few rows to reach the support give no rules.
+
+    Tokens that always occur together are mined as one item, since every subset of them would be a frequent
+    combination of its own: a large site whose URLs share 30 tokens would give a billion.
     """
     verdict = F.when(F.col("bad"), F.lit("label:block")).otherwise(F.lit("label:allow"))
-    baskets = urls.where("url is not null and bad is not null").select(
-        F.array_append(url_tokens(F.col("url")), verdict).alias("items")
+    pages = materialize(
+        urls.where("url is not null and bad is not null").select(
+            F.monotonically_increasing_id().alias("page"), url_tokens(F.col("url")).alias("tokens"), verdict.alias("label")
+        )
+    )
+    n_pages = pages.count()
+    support = min(1.0, max(min_support, min_pages / max(1, n_pages)))
+    together = materialize(tokens_together(pages, math.ceil(support * n_pages)))
+    # At most as many items as a page has tokens, divided by the support. Pages without any still count.
+    baskets = (
+        pages.select("page", "label", F.explode_outer("tokens").alias("item"))
+        .join(F.broadcast(together.select("item", F.col("item").alias("known"))), "item", "left")
+        .groupBy("page", "label")
+        .agg(F.collect_set("known").alias("known"))
+        .select(F.array_append("known", F.col("label")).alias("items"))
     )
-    support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0].startswith("label:")).select(
         F.sort_array("antecedent").alias("tokens"),
@@ -99,7 +144,7 @@ def mine_rules(
         "confidence",
         "support",
     )
-    return without_redundant(materialize(rules))
+    return materialize(_for_each_member(without_redundant(materialize(rules)), together))
 
 
 def without_redundant(rules: DataFrame) -> DataFrame:
