@@ -68,3 +68,9 @@ def test_diagnoses_are_distinct_before_they_meet_the_cohort(spark, sf_mid):
             depth = at
             steps.append(line.strip(" :+-").split(" ")[0])
     assert next(s for s in steps if s in ("Aggregate", "Join")) == "Aggregate"
+
+
+@pytest.mark.parametrize("job", [fx.run_diagnosis_lists, fx.run_claim_feature_snapshot])
+def test_diagnoses_are_not_multiplied_by_their_lists(spark, sf_mid, job):
+    """A row must not cross the network once per list that it adds to."""
+    assert "Generate" not in job(spark, sf_mid)._jdf.queryExecution().optimizedPlan().toString()
