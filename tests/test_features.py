@@ -74,3 +74,9 @@ def test_diagnoses_are_distinct_before_they_meet_the_cohort(spark, sf_mid):
 def test_diagnoses_are_not_multiplied_by_their_lists(spark, sf_mid, job):
     """A row must not cross the network once per list that it adds to."""
     assert "Generate" not in job(spark, sf_mid)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_training_claims_are_found_once(spark, sf_mid):
+    """Seven tables are restricted to the training claims; none of them may work these out again from the rulings."""
+    plan = fx.claim_features_training(ClaimTables(spark, sf_mid))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "grade_sanjeng_fg" not in plan
