@@ -7,6 +7,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -202,3 +203,11 @@ def test_only_claims_with_one_agreed_grade_skip_the_consultation(spark):
         "agreed": (["12"], ["12"], True), "none": (["00"], ["00"], True), "differs": (["12"], ["00"], False),
         "two opinions": (["07", "12"], ["12"], False), "invalid": (["99"], ["00"], False),
     }
+
+
+def test_a_model_is_fitted_with_one_partition_per_core(spark, monkeypatch):
+    """Each step of the fit gathers all coefficients from each partition, however few rows that holds."""
+    pipeline = mock.Mock()
+    monkeypatch.setattr(models.ml, "classifier", lambda spec: pipeline)
+    models.fit_and_save(models.gate_spec(), spark.range(1000).selectExpr("string(id) AS wonbu_no").repartition(50), "unused")
+    assert pipeline.fit.call_args.args[0].rdd.getNumPartitions() == spark.sparkContext.defaultParallelism < 50
