@@ -35,10 +35,11 @@ from claimspark.llm.library_tokens import read_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Most entries of the tables that a task keeps of token pairs and of whole words: at most about 250 MB.
+# Most entries of the tables that a Python worker keeps of token pairs and of whole words: about 100 MB. A worker
+# outlives its tasks, so its tables also take memory from the jobs that come next.
 # A full table is emptied and fills again, which costs time and changes no result.
-MAX_PAIRS = 1_000_000
-MAX_WORDS = 800_000
+MAX_PAIRS = 300_000
+MAX_WORDS = 200_000
 # Bytes of a word after which settled tokens are emitted, so that very long words need no more memory.
 EMIT_EVERY = 4096
 # Ids that a whole text's decoding takes from the stream in one step.
@@ -66,7 +67,9 @@ class Transducer:
         self._shorter: dict[int, int] = {0: 0}
         self._endings: dict[int, tuple[tuple[int, int], ...]] = {0: ()}
         self._pairs: dict[tuple[int, int], bool] = {}
+        # Words met of late, and those met before them: words in use move on, the others are forgotten.
         self._words: dict[str, tuple[int, ...]] = {}
+        self._older_words: dict[str, tuple[int, ...]] = {}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._odd_space = re.compile(r" \s| $|[\x1c-\x1f]").search
 
@@ -176,13 +179,14 @@ class Transducer:
         if self._odd_space(text):
             return list(self._encode_piece(text))
         first, *pieces = text.split(" ")
-        words = self._words
-        fresh = set(pieces).difference(words)
-        if len(words) + len(fresh) > MAX_WORDS:
-            words.clear()
+        fresh = set(pieces).difference(self._words)
+        if len(self._words) + len(fresh) > MAX_WORDS // 2:
+            self._older_words, self._words = self._words, {}
             fresh = set(pieces)
+        words, older = self._words, self._older_words
         for piece in fresh:
-            words[piece] = self._encode_piece(" " + piece)
+            known = older.get(piece)
+            words[piece] = self._encode_piece(" " + piece) if known is None else known
         return [*self._encode_piece(first), *chain.from_iterable(map(words.__getitem__, pieces))]
 
     def decode_stream(self, ids: Iterable[int], ids_at_once: int = 1) -> Iterator[str]:

@@ -28,3 +28,15 @@ def test_stream_of_ids_decodes_across_characters(tokenizer_dir):
     # Ids are taken in runs of a fixed length, which may end inside a character.
     assert ["".join(bpe.decode_stream(single, n)) for n in (2, 3, 1000)] == [text] * 3 and bpe.decode(single) == text
     assert bpe.decode([]) == ""
+
+
+def test_words_in_use_outlast_a_full_table(tokenizer_dir, monkeypatch):
+    with open(os.path.join(tokenizer_dir, byte_bpe.RANK_FILE), "rb") as file:
+        bpe = byte_bpe._transducer.__wrapped__(file.read())
+    monkeypatch.setattr(byte_bpe, "MAX_WORDS", 8)
+    encoded, encode_piece = [], bpe._encode_piece
+    monkeypatch.setattr(bpe, "_encode_piece", lambda piece: encoded.append(piece) or encode_piece(piece))
+    for i in range(20):
+        assert bpe.decode(bpe.encode(f"start often w{i}")) == f"start often w{i}"
+    assert encoded.count(" often") == 1
+    assert len(bpe._words) + len(bpe._older_words) <= 8
