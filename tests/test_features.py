@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimspark.operators import cleaning
 from claimspark.plans import features as fx
 from claimspark.plans import features_sql as sql
 from claimspark.plans import jobs
+from claimspark.settings import apply_session_settings
 from claimspark.sources.tables import ClaimTables
 from tests.conftest import assert_same_rows
 
@@ -80,3 +83,19 @@ def test_training_claims_are_found_once(spark, sf_mid):
     """Seven tables are restricted to the training claims; none of them may work these out again from the rulings."""
     plan = fx.claim_features_training(ClaimTables(spark, sf_mid))._jdf.queryExecution().optimizedPlan().toString()
     assert "Relation" in plan and "grade_sanjeng_fg" not in plan
+
+
+def test_common_keys_need_one_aggregation(spark):
+    """A chain of joins would sort every table in the same task."""
+    frames = [spark.createDataFrame([(k,) for k in keys], "wonbu_no string") for keys in (["a", "b", "b", None], ["b", "a", None], ["b", "c", "b", None])]
+    common = cleaning.common_keys(frames)
+    assert [r.wonbu_no for r in common.collect()] == ["b"]
+    assert "Join" not in common._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shuffled_rows_are_spread_by_their_size(spark):
+    """More rows must make more tasks, not larger ones, whatever number of shuffle partitions is set."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "1")
+    apply_session_settings(own)
+    assert own.range(3_000_000).select(F.xxhash64("id").alias("key")).repartition("key").rdd.getNumPartitions() > 1
