@@ -99,3 +99,12 @@ def test_shuffled_rows_are_spread_by_their_size(spark):
     own.conf.set("spark.sql.shuffle.partitions", "1")
     apply_session_settings(own)
     assert own.range(3_000_000).select(F.xxhash64("id").alias("key")).repartition("key").rdd.getNumPartitions() > 1
+
+
+def test_tables_are_read_in_small_pieces(spark, tmp_path):
+    """A task that makes rows distinct holds its whole piece of the table, so pieces must not grow with the table."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.minPartitionNum", "1")
+    apply_session_settings(own)
+    own.range(0, 3_000_000, 1, 1).select(F.xxhash64("id").alias("key")).write.parquet(str(tmp_path / "keys"))
+    assert own.read.parquet(str(tmp_path / "keys")).rdd.getNumPartitions() > 1
