@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimspark import schemas
+from claimspark.operators import sampling
 from claimspark.plans import training as tr
 from claimspark.plans import training_loads
 from claimspark.plans import training_sql as sql
@@ -95,8 +96,6 @@ def test_stratified_draw_against_brute_force(spark, sf_mid):
 
 def test_stratified_draw_on_a_hot_stratum(spark):
     """One stratum with most of the pool still gets an exact draw; a tiny quota on it is exact too."""
-    from claimspark.operators import sampling
-
     rows = [("hot", f"k{i:05d}") for i in range(20000)] + [("cold", f"c{i}") for i in range(5)]
     pool = spark.createDataFrame(rows, "stratum string, key string")
     quotas = spark.createDataFrame([("hot", 3), ("cold", 10)], "stratum string, quota bigint")
@@ -106,6 +105,21 @@ def test_stratified_draw_on_a_hot_stratum(spark):
     assert len({r["key"] for r in out}) == 8
 
 
+def test_stratified_draw_never_gathers_a_pool_by_its_stratum(spark, monkeypatch):
+    """Rows may be dealt out by stratum only once they are counted or lie in the range where the quota is reached."""
+    pool = spark.range(1000).selectExpr("'a' AS stratum", "id")
+    quotas = spark.createDataFrame([("a", 10), ("b", 5)], "stratum string, quota long")
+    gathered, row_copies = [], sampling.row_copies
+
+    def watched(rows, strata, *rest):
+        gathered.append(rows._jdf.queryExecution().executedPlan().toString())
+        return row_copies(rows, strata, *rest)
+
+    monkeypatch.setattr(sampling, "row_copies", watched)
+    assert sampling.sample_exact(pool, ["stratum"], quotas, "quota", seed=1).count() == 10
+    assert "Exchange" not in gathered[0]
+
+
 def test_approx_sample_stays_in_pools_and_near_quota(spark, sf_mid):
     """Kept rows come from their site's pool; sites with quota >= 100 land within 4 sigma."""
     import math
